@@ -1,0 +1,337 @@
+"""Single-series ARIMA and regression-with-ARIMA-errors, in NumPy.
+
+This is the per-group kernel that Spark runs inside ``applyInPandas``: one
+store's (or one fold-and-store's) weekly series at a time, which is bounded
+by the calendar.  Order selection follows Hyndman and Khandakar (2008):
+
+* seasonal differencing when the seasonal strength of a classical
+  decomposition exceeds 0.64 and more than two full periods are present;
+* regular differencing by repeated KPSS level-stationarity tests at 5%
+  (at most twice);
+* ARMA orders by AICc, either exhaustively up to a total order or by the
+  stepwise neighbourhood search from (2,d,2), (0,d,0), (1,d,0), (0,d,1);
+* a constant (mean or drift) when d + D <= 1; fits with AR or MA roots near
+  the unit circle are rejected.
+
+Parameters are estimated by conditional sum of squares (CSS) with a damped
+Gauss-Newton solver; with regressors, the coefficients are estimated jointly
+with the ARMA terms on the differenced series.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+
+KPSS_CRIT_5PCT = 0.463
+SEASONAL_STRENGTH_MIN = 0.64
+# Largest condition number of the standardised regressor matrix accepted as full rank.
+MAX_CONDITION = 1e6
+
+
+def diff(x: np.ndarray, lag: int = 1) -> np.ndarray:
+    return x[lag:] - x[:-lag]
+
+
+def kpss_stat(y: np.ndarray) -> float:
+    """KPSS level-stationarity statistic with the short Newey-West lag."""
+    n = len(y)
+    if n < 3:
+        return 0.0
+    e = y - y.mean()
+    s = np.cumsum(e)
+    lags = int(np.floor(3 * np.sqrt(n) / 13))
+    s2 = e @ e / n
+    for k in range(1, lags + 1):
+        w = 1 - k / (lags + 1)
+        s2 += 2 * w * (e[k:] @ e[:-k]) / n
+    return float((s @ s) / (n * n * s2)) if s2 > 0 else 0.0
+
+
+def ndiffs(y: np.ndarray, max_d: int = 2) -> int:
+    d = 0
+    x = y.copy()
+    while d < max_d and len(x) > 3 and np.ptp(x) > 0 and kpss_stat(x) > KPSS_CRIT_5PCT:
+        x = diff(x)
+        d += 1
+    return d
+
+
+def seasonal_strength(y: np.ndarray, m: int) -> float:
+    """1 - var(remainder) / var(seasonal + remainder) of a moving-average decomposition."""
+    n = len(y)
+    if m < 2 or n <= 2 * m:
+        return 0.0
+    if m % 2 == 0:
+        k = np.r_[0.5, np.ones(m - 1), 0.5] / m
+    else:
+        k = np.ones(m) / m
+    trend = np.convolve(y, k, mode="same")
+    half = len(k) // 2
+    trend[:half] = np.nan
+    trend[n - half:] = np.nan
+    det = y - trend
+    pos = np.arange(n) % m
+    seas = np.zeros(m)
+    for i in range(m):
+        vals = det[(pos == i) & ~np.isnan(det)]
+        seas[i] = vals.mean() if len(vals) else 0.0
+    seas -= seas.mean()
+    s = seas[pos]
+    rem = det - s
+    ok = ~np.isnan(rem)
+    if ok.sum() < 2:
+        return 0.0
+    v = np.var((rem + s)[ok])
+    return float(max(0.0, 1 - np.var(rem[ok]) / v)) if v > 0 else 0.0
+
+
+def _resid(w, X, phi, theta, beta, c):
+    u = w - c - (X @ beta if X is not None and len(beta) else 0.0)
+    p, q = len(phi), len(theta)
+    n = len(u)
+    e = np.zeros(n)
+    start = p
+    ar = np.zeros(n)
+    for i in range(p):
+        ar[start:] += phi[i] * u[start - i - 1:n - i - 1]
+    base = u - ar
+    if q == 0:
+        e[start:] = base[start:]
+    else:
+        for t in range(start, n):
+            acc = base[t]
+            for j in range(min(q, t - start)):
+                acc -= theta[j] * e[t - j - 1]
+            e[t] = acc
+    return e[start:]
+
+
+def _unpack(par, p, q, k, const):
+    phi = par[:p]
+    theta = par[p:p + q]
+    beta = par[p + q:p + q + k]
+    c = par[p + q + k] if const else 0.0
+    return phi, theta, beta, c
+
+
+def _roots_ok(coefs, sign):
+    if len(coefs) == 0 or np.all(coefs == 0):
+        return True
+    poly = np.r_[1.0, sign * np.asarray(coefs)][::-1]
+    r = np.roots(poly)
+    return bool(np.all(np.abs(r) > 1.01))
+
+
+@dataclass
+class Fit:
+    p: int
+    q: int
+    const: bool
+    phi: np.ndarray
+    theta: np.ndarray
+    beta: np.ndarray
+    c: float
+    sse: float
+    n_eff: int
+    aicc: float
+    ok: bool = True
+
+
+def fit_css(w: np.ndarray, X: np.ndarray | None, p: int, q: int, const: bool,
+            iters: int = 50) -> Fit:
+    """CSS estimate of ARMA(p, q) (plus regressors and constant) for series w."""
+    k = 0 if X is None else X.shape[1]
+    npar = p + q + k + (1 if const else 0)
+    n = len(w)
+    # Initial values: least squares for the regressors and constant, zeros for ARMA.
+    par = np.zeros(npar)
+    if k or const:
+        cols = ([X] if k else []) + ([np.ones((n, 1))] if const else [])
+        A = np.hstack(cols)
+        sol, *_ = np.linalg.lstsq(A, w, rcond=None)
+        par[p + q:] = sol
+    if p:
+        u = w - (np.hstack(([X] if k else []) + ([np.ones((n, 1))] if const else [])) @ par[p + q:]
+                 if (k or const) else 0.0)
+        if n > 2 * p + 2:
+            lagm = np.column_stack([u[p - i - 1:n - i - 1] for i in range(p)])
+            ph, *_ = np.linalg.lstsq(lagm, u[p:], rcond=None)
+            par[:p] = np.clip(ph, -0.95, 0.95)
+
+    def f(pp):
+        return _resid(w, X, *_unpack(pp, p, q, k, const))
+
+    e = f(par)
+    sse = float(e @ e)
+    lam = 1e-3
+    for _ in range(iters):
+        if npar == 0:
+            break
+        J = np.empty((len(e), npar))
+        h = 1e-6
+        for i in range(npar):
+            d = np.zeros(npar)
+            d[i] = h * max(1.0, abs(par[i]))
+            J[:, i] = (f(par + d) - e) / d[i]
+        g = J.T @ e
+        H = J.T @ J
+        improved = False
+        for _ in range(8):
+            try:
+                step = np.linalg.solve(H + lam * np.diag(np.diag(H) + 1e-12), -g)
+            except np.linalg.LinAlgError:
+                lam *= 10
+                continue
+            cand = par + step
+            e2 = f(cand)
+            s2 = float(e2 @ e2)
+            if np.isfinite(s2) and s2 < sse:
+                par, e, improved = cand, e2, True
+                rel = (sse - s2) / max(sse, 1e-300)
+                sse = s2
+                lam = max(lam / 10, 1e-12)
+                break
+            lam *= 10
+        if not improved or rel < 1e-10:
+            break
+    phi, theta, beta, c = _unpack(par, p, q, k, const)
+    n_eff = len(e)
+    kk = npar + 1
+    if n_eff - kk - 1 <= 0 or sse <= 0:
+        return Fit(p, q, const, phi, theta, beta, c, sse, n_eff, np.inf, ok=False)
+    s2 = sse / n_eff
+    ll = -0.5 * n_eff * (np.log(2 * np.pi * s2) + 1)
+    aic = -2 * ll + 2 * kk
+    aicc = aic + 2 * kk * (kk + 1) / (n_eff - kk - 1)
+    ok = _roots_ok(phi, -1) and _roots_ok(theta, 1)
+    return Fit(p, q, const, phi, theta, beta, c, sse, n_eff, float(aicc), ok)
+
+
+@dataclass
+class Model:
+    d: int
+    D: int
+    m: int
+    fit: Fit
+    xnames: list = field(default_factory=list)
+    status: str = "ok"
+
+
+def _difference_all(y, d, D, m):
+    levels = [y]
+    x = y
+    for _ in range(D):
+        x = diff(x, m)
+        levels.append(x)
+    for _ in range(d):
+        x = diff(x, 1)
+        levels.append(x)
+    return levels
+
+
+def auto_arima(y: np.ndarray, X: np.ndarray | None = None, m: int = 52, max_p: int = 2,
+               max_q: int = 2, max_order: int = 5, stepwise: bool = True,
+               seasonal: bool = True) -> Model:
+    """Choose differencing and ARMA orders by the rules above and fit by CSS."""
+    if not np.all(np.isfinite(y)) or (X is not None and not np.all(np.isfinite(X))):
+        raise ValueError("series or regressors hold missing values")
+    if len(y) < 3:
+        raise ValueError("series too short")
+    if X is not None and X.shape[1]:
+        # Regressors that are collinear, or so nearly collinear that their
+        # coefficients are not identified, make the regression fail.
+        sd = X.std(axis=0)
+        Z = np.column_stack([(X - X.mean(axis=0)) / np.where(sd > 0, sd, 1.0), np.ones(len(y))])
+        sv = np.linalg.svd(Z, compute_uv=False)
+        if len(y) <= X.shape[1] + 1 or sv[-1] <= MAX_CONDITION ** -1 * sv[0]:
+            raise np.linalg.LinAlgError("regressors are rank deficient")
+        b, *_ = np.linalg.lstsq(np.column_stack([X, np.ones(len(y))]), y, rcond=None)
+        base = y - X @ b[:-1]
+    else:
+        X = None
+        base = y
+    D = 1 if seasonal and seasonal_strength(base, m) > SEASONAL_STRENGTH_MIN else 0
+    z = base
+    for _ in range(D):
+        z = diff(z, m)
+    d = ndiffs(z)
+    w = _difference_all(y, d, D, m)[-1]
+    Xw = None
+    if X is not None:
+        Xw = X
+        for _ in range(D):
+            Xw = Xw[m:] - Xw[:-m]
+        for _ in range(d):
+            Xw = Xw[1:] - Xw[:-1]
+    const = d + D <= 1
+    if len(w) < 4:
+        raise ValueError("series too short after differencing")
+    cache: dict = {}
+
+    def get(p, q):
+        if (p, q) not in cache:
+            cache[(p, q)] = fit_css(w, Xw, p, q, const)
+        return cache[(p, q)]
+
+    def score(ft):
+        return ft.aicc if ft.ok else np.inf
+
+    if stepwise:
+        start = [(2, 2), (0, 0), (1, 0), (0, 1)]
+        start = [(min(p, max_p), min(q, max_q)) for p, q in start]
+        best = min(start, key=lambda pq: score(get(*pq)))
+        moved = True
+        while moved:
+            moved = False
+            p0, q0 = best
+            for dp, dq in ((1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (-1, -1), (1, -1), (-1, 1)):
+                p, q = p0 + dp, q0 + dq
+                if 0 <= p <= max_p and 0 <= q <= max_q and p + q <= max_order:
+                    if score(get(p, q)) < score(get(*best)):
+                        best, moved = (p, q), True
+    else:
+        cands = [(p, q) for p in range(max_p + 1) for q in range(max_q + 1) if p + q <= max_order]
+        best = min(cands, key=lambda pq: score(get(*pq)))
+    ft = get(*best)
+    if not np.isfinite(score(ft)):
+        ft = get(0, 0)
+    return Model(d=d, D=D, m=m, fit=ft)
+
+
+def forecast(model: Model, y: np.ndarray, X: np.ndarray | None, X_future: np.ndarray | None,
+             h: int) -> np.ndarray:
+    """h-step point forecasts from the end of y, using future regressors when given."""
+    ft = model.fit
+    beta = ft.beta if len(ft.beta) else None
+    eta = y - (X @ beta if beta is not None else 0.0)
+    levels = _difference_all(eta, model.d, model.D, model.m)
+    w = levels[-1]
+    u = w - ft.c
+    e = np.zeros(len(w))
+    p, q = ft.p, ft.q
+    full = _resid(w, None, ft.phi, ft.theta, np.zeros(0), ft.c)
+    e[p:] = full
+    uf = list(u)
+    ef = list(e)
+    wf = []
+    for _ in range(h):
+        val = sum(ft.phi[i] * uf[-i - 1] for i in range(p) if len(uf) > i)
+        val += sum(ft.theta[j] * ef[-j - 1] for j in range(q) if len(ef) > j)
+        uf.append(val)
+        ef.append(0.0)
+        wf.append(val + ft.c)
+    # Undo the differences, innermost first.
+    lags = [model.m] * model.D + [1] * model.d
+    ext = np.asarray(wf)
+    for lvl in range(len(lags) - 1, -1, -1):
+        lag = lags[lvl]
+        hist = list(levels[lvl])
+        for v in ext:
+            hist.append(v + hist[-lag])
+        ext = np.asarray(hist[len(levels[lvl]):])
+    out = ext
+    if beta is not None and X_future is not None:
+        out = out + X_future @ beta
+    return out

@@ -55,9 +55,20 @@ def preset_columns(preset: str) -> tuple[list[tuple[str, Column]], list[str]]:
 
 
 def feature_names(preset: str) -> list[str]:
+    """Feature names as the models and published tables use them."""
     return [n for n, _ in preset_columns(preset)[0]]
 
 
+# The gbt preset has a feature called 'date' (days since 1970-01-01); in the
+# wide form it is stored under another name so it does not shadow the key.
+_WIDE_NAME = {"date": "date_days"}
+
+
+def wide_names(preset: str) -> list[str]:
+    """Column names of the preset's features in the wide form."""
+    return [_WIDE_NAME.get(n, n) for n in feature_names(preset)]
+
+
 def complete_rows(df: DataFrame, preset: str) -> DataFrame:
     _, inputs = preset_columns(preset)
     return df.dropna(subset=inputs)
@@ -67,7 +78,7 @@ def design_wide(df: DataFrame, preset: str, keep=("store", "date")) -> DataFrame
     """Kept columns plus one double column per preset feature, complete rows only."""
     cols, _ = preset_columns(preset)
     rows = complete_rows(df, preset)
-    return rows.select(*[F.col(k) for k in keep], *[e.alias(n) for n, e in cols])
+    return rows.select(*[F.col(k) for k in keep], *[e.alias(_WIDE_NAME.get(n, n)) for n, e in cols])
 
 
 def store_levels(df: DataFrame) -> DataFrame:
@@ -100,8 +111,10 @@ def store_dummies(df: DataFrame) -> DataFrame:
 def design_matrix(df: DataFrame, preset: str) -> DataFrame:
     """Long form (store, date, feature, value) of a preset over complete rows."""
     wide = design_wide(df, preset)
-    names = feature_names(preset)
-    long = wide.unpivot(["store", "date"], names, "feature", "value")
+    long = wide.unpivot(["store", "date"], wide_names(preset), "feature", "value")
+    for wide_name_, name in ((v, k) for k, v in _WIDE_NAME.items()):
+        long = long.withColumn("feature", F.when(F.col("feature") == wide_name_, F.lit(name))
+                               .otherwise(F.col("feature")))
     if preset == "gbt":
         long = long.unionByName(store_dummies(df))
     return long
