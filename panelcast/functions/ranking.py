@@ -1,24 +1,40 @@
 """Global positions and exact quantiles without a single-task window.
 
 A window with no partition key sends every row to one task.  These helpers
-instead sort with range partitioning and number rows with per-partition
-offsets (``zipWithIndex``), so the work stays spread over the cluster and
-only per-group counts, which are small, are joined back.
+instead sort with range partitioning, number the rows inside each partition
+and add the sizes of the partitions before it, so the work stays spread over
+the cluster and inside the JVM.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from panelcast.session import stored
+
+# monotonically_increasing_id() holds the partition above this many bits and
+# the row's number within the partition below them.
+_ROW_BITS = 33
 
 
 def with_global_position(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
-    """Add a 1-based position in the total order given by ``order``."""
-    ordered = df.orderBy(*order)
-    schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.LongType(), False)])
-    rdd = ordered.rdd.zipWithIndex().map(lambda ri: tuple(ri[0]) + (ri[1] + 1,))
-    return df.sparkSession.createDataFrame(rdd, schema)
+    """Add a 1-based position in the total order given by ``order``.
+
+    The sorted rows are written to a scratch table once; the driver sees one
+    count per partition of the sort.
+    """
+    row = f"_{name}_row"
+    ordered = stored(df.orderBy(*order).withColumn(row, F.monotonically_increasing_id()), "sorted")
+    part = F.shiftright(row, _ROW_BITS).cast("int")
+    sizes = {r["part"]: r["n"] for r in
+             ordered.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = [sizes.get(k, 0) for k in range(max(sizes, default=0) + 1)]
+    before = F.array(*[F.lit(n).cast("long") for n in accumulate([0, *counts[:-1]])])
+    within = F.col(row).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return ordered.withColumn(name, before[part] + within + 1).drop(row)
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float]) -> DataFrame:

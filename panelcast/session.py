@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "panelcast",
@@ -62,12 +62,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/panelcast/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df, spark: SparkSession | None = None):
-    """Materialise ``df`` with a reliable checkpoint in the shared folder.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh scratch table in the shared folder and read it back.
 
-    Used where a plan is reused by many later actions (folds scored by many
-    models); a reliable checkpoint survives executor loss, unlike a cache.
+    Cuts lineage for results that several later jobs read: they are computed
+    once, and a lost executor costs a re-read, not a recomputation.
     """
-    spark = spark or df.sparkSession
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
