@@ -38,10 +38,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                               F.xxhash64(F.lit(1), "key").alias("h2")), "line-keys")
 
     # Counting (hash, document) pairs first spreads a line that very many
-    # documents share over all tasks.
-    repeated = (keys.groupBy("h1", "h2", "id").agg(F.lit(1).alias("one"))
+    # documents share over all tasks.  The result is stored so that its join is
+    # planned by its true size: broadcast, or split where a line is very common.
+    repeated = stored(keys.groupBy("h1", "h2", "id").agg(F.lit(1).alias("one"))
                 .groupBy("h1", "h2").agg(F.count("one").alias("n_docs"), F.max("id").alias("keeper"))
-                .where(F.col("n_docs") >= min_docs).drop("n_docs"))
+                .where(F.col("n_docs") >= min_docs).drop("n_docs"), "repeated-lines")
     dropped = (keys.join(repeated, ["h1", "h2"]).where(~F.col("id").eqNullSafe(F.col("keeper")))
                .groupBy(F.col("id").alias("at_id"), F.col("version").alias("at_version"))
                .agg(F.collect_set("position").alias("dropped")))
