@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from panelcast.llm.text import documents, whole
 from panelcast.llm.tasks import map_rows, segments
 
-#: Most distinct words, and most transitions, that a Python worker remembers.
-CACHE_ENTRIES = 400_000
+#: Most transitions, words and word stems that a Python worker remembers.
+TRANSITIONS, WORDS, STEMS = 300_000, 200_000, 700_000
+# ASCII marks at a word's end that are tokens of their own; an apostrophe may belong to the letters after it.
+_MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
 
 class MergeAutomaton:
@@ -47,16 +50,18 @@ class MergeAutomaton:
             a_id, b_id = vocab[a], vocab[b]
             self.gadget[a_id, b_id] = turn
             self.parts[vocab[a + b]] = (turn, a_id, b_id)
+        # Every start of a token, with the token's id or -1 if it is only a start.
+        self.prefixes = {t[:n]: -1 for t in vocab for n in range(1, len(t))} | vocab
         self.table: dict[tuple[int, int], bool] = {}
 
     def may_follow(self, state: int, token: int) -> bool:
         """Whether the arc ``token`` leaves ``state``."""
-        cell = (state, token)
-        if cell not in self.table:
-            if len(self.table) >= CACHE_ENTRIES:
+        allowed = self.table.get((state, token))
+        if allowed is None:
+            if len(self.table) >= TRANSITIONS:
                 self.table.clear()
-            self.table[cell] = self._cell(state, token)
-        return self.table[cell]
+            self.table[state, token] = allowed = self._cell(state, token)
+        return allowed
 
     def _cell(self, left: int, right: int) -> bool:
         # Go back in time: the younger token got its arcs from one of its parts
@@ -77,16 +82,25 @@ class MergeAutomaton:
     def encode(self, symbols: str, end: str = "") -> list[int]:
         """The path that spells ``symbols`` with ``end`` attached to the last one."""
         size = len(symbols)
-        state, came_from = [0] * (size + 1), [0] * (size + 1)
-        for stop in range(1, size + 1):
-            tail = end if stop == size else ""
-            for start in range(max(0, stop - self.longest), stop):
-                token = self.vocab.get(symbols[start:stop] + tail)
-                if token is not None and (start == 0 or self.may_follow(state[start], token)):
+        state: list[int | None] = [None] * (size + 1)
+        came_from = [0] * (size + 1)
+        for start in range(size):
+            before = state[start]
+            if start and before is None:
+                continue
+            for stop in range(start + 1, size if end else size + 1):
+                token = self.prefixes.get(symbols[start:stop])
+                if token is None:  # no token goes on like this
+                    break
+                if token >= 0 and state[stop] is None and (not start or self.may_follow(before, token)):
                     state[stop], came_from[stop] = token, start
+            if end and size - start <= self.longest:
+                token = self.vocab.get(symbols[start:] + end)
+                if token is not None and (not start or self.may_follow(before, token)):
+                    state[size], came_from[size] = token, start
                     break
-            else:
-                raise ValueError(f"no token spells {symbols[stop - 1:stop]!r}")
+        if size and state[size] is None:
+            raise ValueError(f"no tokens spell {symbols!r}")
         path = []
         while size:
             path.append(state[size])
@@ -101,63 +115,98 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
-class WordEncoder(dict):
-    """Maps a white-space free word (UTF-8) to its ids as little-endian unsigned 32-bit integers.
+class WordIds(dict):
+    """Ids of white-space free words, as little-endian unsigned 32-bit integers in bytes.
 
-    Encodings are remembered; the memory is emptied when it is full.
+    ``encode_stems`` gives the ids of words; they are remembered without case
+    and marks at the end, which never change the tokens before them.  A word
+    that holds ``special``, the start of special tokens, is left as it is.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, encode_stems: Callable[[list[str]], list[bytes]], special: str):
         super().__init__()
+        self.encode_stems, self.special = encode_stems, special
+        self.stems: dict[str, bytes] = {}
+
+    def _cut(self, word: bytes) -> tuple[str, str]:
+        text = word.decode("utf-8", "replace")
+        if self.special and self.special in text:
+            return text, ""
+        stem = text.rstrip(_MARKS)
+        if not stem or not stem[-1].isalpha():
+            stem = text
+        return (stem.lower() if stem.isascii() else stem), text[len(stem):]
+
+    def encode_text(self, text: bytes) -> bytes:
+        """Ids of a whole text; a full memory is emptied between its parts."""
+        out = []
+        for part in segments(text):
+            words = part.split()
+            if new := [w for w in set(words) if w not in self]:
+                if len(self) + len(new) > WORDS:
+                    self.clear()
+                    new = list(set(words))
+                cuts = [self._cut(w) for w in new]
+                wanted = {s for cut in cuts for s in cut if s}
+                if len(self.stems) + len(wanted) > STEMS:
+                    self.stems.clear()
+                if unknown := [s for s in wanted if s not in self.stems]:
+                    self.stems.update(zip(unknown, self.encode_stems(unknown)))
+                stems = self.stems
+                self.update((w, stems[s] + stems[m] if m else stems[s]) for w, (s, m) in zip(new, cuts))
+            out.append(b"".join(map(self.__getitem__, words)))
+        return b"".join(out)
+
+
+class AutomatonEncoder:
+    """Cuts words into pieces as the vocabulary's file asks and encodes them with its automaton."""
+
+    def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
         model = spec["model"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.automaton = MergeAutomaton(model["vocab"], merges)
         self.end = model["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.labels = {i: t for t, i in (model["vocab"] | self.special).items()}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.piece = regex.compile(split["pattern"]["Regex"])
         self.symbols = byte_symbols()
-        self.pieces: dict[str, list[int]] = {}
+        self.words = WordIds(lambda stems: [self.encode(s) for s in stems],
+                             min((s[:1] for s in self.special), default=""))
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        text = word.decode("utf-8", "replace")
+    def encode(self, word: str) -> bytes:
         ids: list[int] = []
-        for part in self.cut.split(text) if self.cut else [text]:
+        for part in self.cut.split(word) if self.cut else [word]:
             if part in self.special:
                 ids.append(self.special[part])
             elif part:
-                # Letters are lowered one by one, so a final sigma is no exception.
-                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                for piece in self.piece.findall(plain):
-                    ids += self._piece(piece)
-        self[word] = encoded = np.array(ids, "<u4").tobytes()
-        return encoded
-
-    def _piece(self, piece: str) -> list[int]:
-        if piece not in self.pieces:
-            if len(self.pieces) >= CACHE_ENTRIES:
-                self.pieces.clear()
-            self.pieces[piece] = self.automaton.encode("".join(self.symbols[b] for b in piece.encode()), self.end)
-        return self.pieces[piece]
+                if not part.isascii():
+                    # Letters are lowered one by one, so a final sigma is no exception.
+                    part = unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3")
+                for piece in self.piece.findall(part.lower()):
+                    if not piece.isascii():
+                        piece = "".join([self.symbols[b] for b in piece.encode()])
+                    ids += self.automaton.encode(piece, self.end)
+        return np.array(ids, "<u4").tobytes()
 
-    def encode_text(self, text: bytes) -> bytes:
-        """Ids of a whole text."""
-        return b"".join(b"".join(map(self.__getitem__, part.split())) for part in segments(text))
 
-    def decode(self, ids: bytes) -> str:
-        """The labels of the ids, separated by spaces."""
-        return " ".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+@lru_cache(maxsize=2)
+def automaton_words(tokenizer_json: str) -> WordIds:
+    """One memory per Python worker, so that it serves all of the worker's tasks."""
+    return AutomatonEncoder(tokenizer_json).words
 
 
 @lru_cache(maxsize=2)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder per Python worker, so its memory serves all of the worker's tasks."""
-    return WordEncoder(tokenizer_json)
+def arc_labels(tokenizer_json: str) -> dict[int, str]:
+    """The token that each id stands for."""
+    spec = json.loads(tokenizer_json)
+    return {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+
+
+def decode_ids(ids: bytes, labels: dict[int, str]) -> str:
+    """The labels of the ids, separated by spaces."""
+    return " ".join(map(labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def _shared(df: DataFrame, tokenizer_file: str):
@@ -176,7 +225,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
     spec = _shared(docs, tokenizer_file)
 
     def run(rows: dict[str, list]) -> dict[str, list]:
-        encoder = word_encoder(spec.value)
+        encoder = automaton_words(spec.value)
         ids = [encoder.encode_text(t) for t in rows["raw"]]
         return {"id": rows["id"], "n_tokens": [len(i) // 4 for i in ids], "ids": ids}
 
@@ -190,8 +239,8 @@ def decode(encoded: DataFrame, tokenizer_file: str, id_col: str = "doc_id") -> D
     spec = _shared(encoded, tokenizer_file)
 
     def run(rows: dict[str, list]) -> dict[str, list]:
-        encoder = word_encoder(spec.value)
-        return rows | {"decoded": [encoder.decode(i) for i in rows["ids"]]}
+        labels = arc_labels(spec.value)
+        return rows | {"decoded": [decode_ids(i, labels) for i in rows["ids"]]}
 
     kind = encoded.schema[id_col].dataType.simpleString()
     return map_rows(encoded.select(F.col(id_col).alias("id"), "n_tokens", "ids"), run,

@@ -18,14 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.bpe import default_tokenizer
-from panelcast.llm.tasks import arrow_schema, segments
+from panelcast.llm.bpe import WordIds, default_tokenizer
+from panelcast.llm.tasks import arrow_schema
 from panelcast.llm.text import documents, whole
 from panelcast.session import scratch_path
 
 #: Ids after which a shard is closed; a single longer document makes a longer shard.
 SHARD_IDS = 1 << 20
-CACHE_ENTRIES = 400_000
 SHARD_SCHEMA = ("part int, shard int, first_id {id}, last_id {id}, start bigint, n_ids bigint, "
                 "keys array<{id}>, bits array<binary>, places binary, ids binary")
 _PLACE = np.dtype([("print", "<u4"), ("start", "<u8"), ("size", "<u8")])
@@ -119,8 +118,8 @@ def locate(hashes: np.ndarray, bits: list[bytes], places: bytes) -> np.ndarray:
     return found
 
 
-class _LibraryEncoder(dict):
-    """Ids of white-space free words from the tokenizers library, remembered per worker."""
+class LibraryEncoder:
+    """Encodes many words in one call of the tokenizers library, with a special token as the mark between them."""
 
     def __init__(self, tokenizer_json: str):
         import os
@@ -128,30 +127,29 @@ class _LibraryEncoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.mark_id = max(special, default=-1)
+        self.mark = special[self.mark_id].content if special else ""
+        self.words = WordIds(self.encode, min((t.content[:1] for t in special.values()), default=""))
 
-    def encode(self, text: bytes) -> bytes:
-        out = []
-        for part in segments(text):
-            words = part.split()
-            if new := [w for w in set(words) if w not in self]:
-                if len(self) + len(new) > CACHE_ENTRIES:
-                    self.clear()
-                    new = list(set(words))
-                got = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new],
-                                                       add_special_tokens=False)
-                self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, got))
-            out.append(b"".join(map(self.__getitem__, words)))
-        return b"".join(out)
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        if not self.mark or any(self.mark[0] in w for w in words):  # words may hold the mark
+            return [self._ids(w).tobytes() for w in words]
+        ids = self._ids(self.mark.join(words))
+        raw, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark_id)).tolist()
+        return [raw[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(raw)])]
 
 
 @lru_cache(maxsize=2)
-def library_encoder(tokenizer_json: str) -> _LibraryEncoder:
-    """One encoder per Python worker, so its memory serves all of the worker's tasks."""
-    return _LibraryEncoder(tokenizer_json)
+def library_words(tokenizer_json: str) -> WordIds:
+    """One memory per Python worker, so that it serves all of the worker's tasks."""
+    return LibraryEncoder(tokenizer_json).words
 
 
 def write_id_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
@@ -170,7 +168,7 @@ def write_id_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = library_encoder(spec.value), TaskContext.get().partitionId()
+        encoder, part = library_words(spec.value), TaskContext.get().partitionId()
         keys, ids, shard, start, held = [], [], 0, 0, 0
 
         def close() -> pa.RecordBatch:
@@ -186,7 +184,7 @@ def write_id_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
                     yield close()
                     shard, start, keys, ids, held = shard + 1, start + held, [], [], 0
                 keys.append(key)
-                ids.append(encoder.encode(raw.as_py()) + end)
+                ids.append(encoder.encode_text(raw.as_py()) + end)
                 held += len(ids[-1]) // 4
         if keys:
             yield close()

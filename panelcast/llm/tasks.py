@@ -7,18 +7,20 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+#: Rows that are turned into Python objects at once.
+ROWS = 512
 #: Longest part of a text that is turned into Python objects at once.
 SEGMENT_BYTES = 1 << 20
 
 
 def map_rows(df: DataFrame, function: Callable[[dict[str, list]], dict[str, list]], schema: str) -> DataFrame:
-    """Apply ``function`` to column lists, one Arrow batch at a time."""
+    """Apply ``function`` to column lists of up to ``ROWS`` rows."""
     types = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                got = function(batch.to_pydict())
+            for start in range(0, batch.num_rows, ROWS):
+                got = function(batch.slice(start, ROWS).to_pydict())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(got[f.name], f.type) for f in types], schema=types)
 
