@@ -119,7 +119,11 @@ def locate(hashes: np.ndarray, bits: list[bytes], places: bytes) -> np.ndarray:
 
 
 class LibraryEncoder:
-    """Encodes many words in one call of the tokenizers library, with a special token as the mark between them."""
+    """Encodes many words in one call of the tokenizers library.
+
+    Words of letters alone are told apart by the vocabulary's word ends, others
+    by a special token between them.
+    """
 
     def __init__(self, tokenizer_json: str):
         import os
@@ -134,11 +138,26 @@ class LibraryEncoder:
         self.mark_id = max(special, default=-1)
         self.mark = special[self.mark_id].content if special else ""
         self.words = WordIds(self.encode, min((t.content[:1] for t in special.values()), default=""))
+        vocab, end = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
+        self.ends_word[[i for t, i in vocab.items() if end and t.endswith(end)]] = True
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode(self, words: list[str]) -> list[bytes]:
+        letters = [w for w in words if w.isalpha()]
+        ids = self._ids(" ".join(letters))
+        stops = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        if len(stops) != len(letters):  # the vocabulary marks no word ends
+            return self._encode_marked(words)
+        raw = ids.tobytes()
+        known = {w: raw[a:b] for w, a, b in zip(letters, [0, *stops], stops)}
+        others = [w for w in words if w not in known]
+        known.update(zip(others, self._encode_marked(others)))
+        return [known[w] for w in words]
+
+    def _encode_marked(self, words: list[str]) -> list[bytes]:
         if not self.mark or any(self.mark[0] in w for w in words):  # words may hold the mark
             return [self._ids(w).tobytes() for w in words]
         ids = self._ids(self.mark.join(words))
@@ -190,7 +209,8 @@ def write_id_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
             yield close()
 
     rows = docs.select(F.col(id_col).alias("id"), whole(text_col).alias("text"))
-    ordered = rows.orderBy("id", "text").select("id", F.col("text").cast("binary"))
+    # Only ids decide the ranges, so no texts are sampled for them.
+    ordered = rows.repartitionByRange("id").sortWithinPartitions("id", "text").select("id", F.col("text").cast("binary"))
     ordered.mapInArrow(run, schema).write.parquet(path)
 
 
