@@ -10,13 +10,13 @@ from panelcast.operators import backtest as bt
 from panelcast.operators import design as dm
 from panelcast.plans.ingest import feature_table
 
-# Order limits of the registered runs; the kernel accepts larger ones.
-ORDER_LIMITS = dict(max_p=2, max_q=2, max_order=4)
 
-
-def fold_rows(f: DataFrame, k: int = 5, final_only: bool = False, folds_only: bool = False):
+def fold_rows(f: DataFrame, xreg: bool, k: int = 5, final_only: bool = False, folds_only: bool = False):
     """Scaled rows of the expanding folds (1..k) and the final split (fold 0),
-    with the arimax regressors, plus the per-fold scaler and raw actuals."""
+    plus the per-fold scaler and the raw actuals of all held-out rows.
+
+    With ``xreg`` the rows carry the arimax regressors, and rows that lack one
+    are left out; without it only sales matter."""
     split = bt.split_by_dates(f)
     parts = []
     if not final_only:
@@ -31,25 +31,30 @@ def fold_rows(f: DataFrame, k: int = 5, final_only: bool = False, folds_only: bo
     folded = folded.checkpoint(eager=True)
     stats = bt.fold_stats(folded).checkpoint(eager=True)
     scaled = bt.scaler_transform(folded, stats, by=("fold", "store"), zero_for_constant=True)
+    actual = (folded.filter(F.col("role") == "valid")
+              .select("fold", "store", "date", F.col("weekly_sales").alias("actual")))
+    if not xreg:
+        return scaled.select("fold", "store", "date", "role", "weekly_sales"), stats, actual
     wide = dm.design_wide(scaled.withColumn("y", F.col("weekly_sales")), "arimax",
                           keep=("fold", "store", "date", "role", "y"))
     wide = wide.withColumnRenamed("y", "weekly_sales")
-    actual = folded.select("fold", "store", "date", F.col("weekly_sales").alias("actual"))
     return wide, stats, actual
 
 
 def _score(fits: DataFrame, stats: DataFrame, actual: DataFrame) -> DataFrame:
+    """Every held-out row with its forecast; ``yhat`` is null where there is none."""
     fc = fits.filter(F.col("kind") == "forecast").select("fold", "store", "date", "yhat_scaled", "status")
     back = bt.scaler_inverse(fc, stats, col="yhat_scaled", by=("fold", "store"), out="yhat")
-    return (back.join(actual, ["fold", "store", "date"], "left")
-            .select("fold", "store", "date", F.col("actual").alias("weekly_sales"), "yhat", "status"))
+    return (actual.join(back, ["fold", "store", "date"], "left")
+            .select("fold", "store", "date", F.col("actual").alias("weekly_sales"), "yhat",
+                    F.coalesce("status", F.lit("no forecast")).alias("status")))
 
 
 def _run(spark, data_dir, xreg: bool, stepwise: bool, final_only=False, folds_only=False):
     f = feature_table(spark, data_dir)
-    rows, stats, actual = fold_rows(f, final_only=final_only, folds_only=folds_only)
+    rows, stats, actual = fold_rows(f, xreg, final_only=final_only, folds_only=folds_only)
     xnames = dm.feature_names("arimax") if xreg else []
-    fits = ar.fit_groups(rows, xnames, stepwise=stepwise, **ORDER_LIMITS).checkpoint(eager=True)
+    fits = ar.fit_groups(rows, xnames, stepwise=stepwise).checkpoint(eager=True)
     return fits, stats, actual
 
 
