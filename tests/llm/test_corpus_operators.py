@@ -147,7 +147,13 @@ def test_simhash_groups_match_all_pairs(docs, empty, spark):
         hashes = [xxhash.xxh64_intdigest(s, 42) for s in shingles]
         bits = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
         assert r.fingerprint % (1 << 64) == bits
-    assert {r.doc_id: r.component_id for r in got}[13] == 12
+    group = {r.doc_id: r.doc_id for r in got}
+    for _ in got:  # hand the smallest id on along every link until nothing can change
+        for a in got:
+            group[a.doc_id] = min((group[b.doc_id] for b in got if b.doc_id is not None
+                                   and ((a.fingerprint ^ b.fingerprint) % (1 << 64)).bit_count() <= 3),
+                                  default=None)
+    assert {r.doc_id: r.component_id for r in got} == group and group[13] < 13
     assert simhash.drop_near_duplicates(docs).columns == docs.columns and simhash.near_duplicates(empty).count() == 0
 
 
