@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.session import stored
 from panelcast.sources.tables import FEATURE_COLUMNS
 
 REQUIRED_COLUMNS = ["store", "date", "weekly_sales", "holiday_flag", "temperature",
@@ -53,13 +54,6 @@ def fourier_terms(df: DataFrame, week: str = "week", period: int = 52, order: in
     return df.withColumns(cols)
 
 
-def lag_features(df: DataFrame, ks=LAGS, y: str = "weekly_sales", key: str = "store",
-                 order: str = "date") -> DataFrame:
-    """Sales k rows earlier in the store's series (rows, not weeks)."""
-    w = series_window(key, order)
-    return df.withColumns({f"lag{k}": F.lag(F.col(y), k).over(w) for k in ks})
-
-
 def rolling_mean_prev(y: Column, k: int, w) -> Column:
     """Mean of the previous k values; null unless all k exist and are non-null."""
     f = w.rowsBetween(-k, -1)
@@ -155,22 +149,26 @@ def gap_check(panel: DataFrame, days: int = 7) -> DataFrame:
                  F.count(F.lit(1)).alias("n_weeks")))
 
 
-def build_features(panel: DataFrame, check: bool = True, tol: float = 1e-8) -> DataFrame:
-    """The 28-column feature table F from the clean panel.
+def checked_history(panel: DataFrame, tol: float = 1e-8) -> DataFrame:
+    """Untrimmed feature rows of the panel, stored once and then audited.
 
-    With ``check``, raises before returning when a (store, date) key repeats
-    or the leakage audit fails.  Both checks are single aggregations.
+    The panel is evaluated a single time; the audits, and whatever the caller
+    derives, read the stored rows.  Raises when a (store, date) key repeats or
+    the leakage audit fails.
     """
     require_columns(panel)
-    base = panel.select(*REQUIRED_COLUMNS)
-    if check:
-        dup = base.groupBy("store", "date").count().filter(F.col("count") > 1)
-        if not dup.isEmpty():
-            raise ValueError("(store, date) repeats in the panel; features not built")
-        audit = audit_leakage(history_features(base, with_lag3=True), tol).first()
-        if not audit["passed"]:
-            raise ValueError(f"leakage audit failed on {audit['n_failed']} rows")
-    return model_columns(trim_history(history_features(base)))
+    history = stored(history_features(panel.select(*REQUIRED_COLUMNS), with_lag3=True), "history")
+    if not history.groupBy("store", "date").count().filter(F.col("count") > 1).isEmpty():
+        raise ValueError("(store, date) repeats in the panel; features not built")
+    audit = audit_leakage(history, tol).first()
+    if not audit["passed"]:
+        raise ValueError(f"leakage audit failed on {audit['n_failed']} rows")
+    return history
+
+
+def build_features(panel: DataFrame) -> DataFrame:
+    """The 28-column feature table F from the clean panel, after its key and leakage checks."""
+    return model_columns(trim_history(checked_history(panel)))
 
 
 def head_per_store(features: DataFrame, n: int = 3) -> DataFrame:

@@ -13,8 +13,6 @@ weeks thousands of times costs one buffer per key and task, not one row each.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,58 +113,32 @@ def winners(typed: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class LoadResult:
-    panel: DataFrame
-    rejected_rows: DataFrame
-    conflicting_keys: DataFrame
-
-
-def load_panel(raw: DataFrame) -> LoadResult:
-    """Raw feed to clean panel P, plus the two quarantine tables.
-
-    ``rejected_rows``: feed rows whose date does not parse, with a reason.
-    ``conflicting_keys``: (store, date) keys whose winning rows disagree.
-    """
-    typed = typed_rows(raw)
-    dated = typed.filter(F.col("date").isNotNull())
-    won = winners(dated)
-    panel = won.filter(~F.col("conflict")).select(*CLEAN_COLUMNS)
-    rejected = (typed.filter(F.col("date").isNull())
-                .select("store", "date_text", "batch_id", "loaded_at", "source_file",
-                        F.when(F.col("date_text").isNull(), "date is null")
-                         .otherwise("date does not parse").alias("reason")))
-    conflicts = (won.filter(F.col("conflict"))
-                 .select("store", "date", "batch_id", "loaded_at",
-                         F.lit("winning rows differ").alias("reason")))
-    return LoadResult(panel, rejected, conflicts)
+def rejected_rows(typed: DataFrame) -> DataFrame:
+    """Feed rows whose date does not parse."""
+    return (typed.filter(F.col("date").isNull())
+            .select("store", "date_text", "weekly_sales", "batch_id", "loaded_at", "source_file"))
 
 
 def clean_panel(raw: DataFrame) -> DataFrame:
-    return load_panel(raw).panel
+    """Raw feed to clean panel P; keys whose winning rows disagree are left out."""
+    won = winners(typed_rows(raw).filter(F.col("date").isNotNull()))
+    return won.filter(~F.col("conflict")).select(*CLEAN_COLUMNS)
 
 
-def merge_panel(stored: DataFrame, new_raw: DataFrame) -> DataFrame:
-    """Upsert newly loaded feed rows into a stored clean panel.
+def faulty_rows(raw: DataFrame) -> DataFrame:
+    """Every feed row kept out of P for a fault of its own, exact copies included.
 
-    A new row replaces the stored one when its (loaded_at, batch_id) is
-    greater; new keys are inserted; nothing is deleted.  Keys touched by the
-    new rows are re-decided from the stored winner plus the new rows, so a
-    replayed merge changes nothing.  Conflicts among new winners quarantine
-    the key as in :func:`load_panel`; a stored winner that is beaten keeps no
-    influence.
+    ``reason`` is 'date' when the date does not parse, and 'conflict' when the
+    row is one of several winners of its week that disagree.  Rows that a newer
+    one replaces are not faulty.
     """
-    new_won = winners(typed_rows(new_raw).filter(F.col("date").isNotNull()))
-    old = stored.select(*CLEAN_COLUMNS, F.lit(False).alias("conflict"))
-    both = old.unionByName(new_won)
-    # Per key keep the greatest (loaded_at, batch_id); stored rows never tie a
-    # new row unless the same load is replayed, in which case they agree.
-    ranked = both.groupBy("store", "date").agg(
-        F.max(F.struct("loaded_at", "batch_id", F.col("conflict").cast("int").alias("c"),
-                       *[F.col(c) for c in PANEL_COLUMNS[2:]])).alias("w"))
-    return (ranked.filter(F.col("w.c") == 0)
-            .select("store", "date", *[F.col(f"w.{c}").alias(c) for c in PANEL_COLUMNS[2:]],
-                    F.col("w.batch_id").alias("batch_id"), F.col("w.loaded_at").alias("loaded_at")))
+    typed = typed_rows(raw)
+    dated = typed.filter(F.col("date").isNotNull())
+    disputed = winners(dated).filter("conflict").select("store", "date", "loaded_at", "batch_id")
+    conflicts = dated.join(disputed, disputed.columns, "left_semi")
+    columns = ["store", "date_text", "date", "weekly_sales", "batch_id", "loaded_at", "source_file"]
+    return (typed.filter(F.col("date").isNull()).select(F.lit("date").alias("reason"), *columns)
+            .unionByName(conflicts.select(F.lit("conflict").alias("reason"), *columns)))
 
 
 def duplicate_keys(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -209,7 +181,7 @@ def reconcile_batches(raw: DataFrame, batches: DataFrame) -> DataFrame:
 # queries of this package build on it.
 CLEAN_PANEL_SQL = r"""
 typed AS (
-  SELECT Store AS store,
+  SELECT Store AS store, Date AS date_text, source_file,
          CASE WHEN regexp_full_match(trim(Date), '([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{4})')
               THEN TRY_CAST(regexp_extract(trim(Date), '([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{4})', 3) || '-' ||
                             lpad(regexp_extract(trim(Date), '([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{4})', 2), 2, '0') || '-' ||
@@ -245,6 +217,13 @@ p AS (
 
 LOAD_STORE_WEEKS_SQL = "WITH " + CLEAN_PANEL_SQL + "\nSELECT * FROM p"
 
+FAULTY_ROWS_SQL = "WITH " + CLEAN_PANEL_SQL + """
+SELECT 'date' AS reason, store, date_text, date, weekly_sales, batch_id, loaded_at, source_file
+FROM typed WHERE date IS NULL
+UNION ALL
+SELECT 'conflict', store, date_text, date, weekly_sales, batch_id, loaded_at, source_file
+FROM ranked WHERE rk = 1 AND (store, date) IN (SELECT (store, date) FROM won WHERE n_versions > 1)"""
+
 DUPLICATE_KEYS_SQL = "WITH " + CLEAN_PANEL_SQL.split("ranked AS")[0].rstrip().rstrip(",") + r"""
 SELECT store, date, count(*) AS n_rows, count(DISTINCT batch_id) AS n_batches,
        count(DISTINCT (weekly_sales, holiday_flag, temperature, fuel_price, cpi, unemployment)) AS n_versions

@@ -110,9 +110,8 @@ def lasso_predict(spark: SparkSession, data_dir: str, run_id: int = 1003) -> Dat
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the six dashboard tables and publish them atomically.
 
-    Each table is written to a new versioned folder; only after every table is
-    written is a one-line pointer file replaced (write then rename), so
-    readers that resolve the pointer see all old or all new tables.
+    The tables form a new version that goes live once all are written, so
+    readers see all old or all new tables.
     """
     out_dir = out_dir or scratch_path(spark, "dashboard")
     panel = clean_panel(spark, data_dir).checkpoint(eager=True)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import features as feat
 from panelcast.operators import panel as pnl
-from panelcast.session import scratch_path
-from panelcast.sources import tables
+from panelcast.plans.publish import new_version
+from panelcast.session import scratch_path, stored
+from panelcast.sources import panel_table, tables
 
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,71 +22,31 @@ def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_store_weeks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the feed into the clean panel; with ``out_dir`` also publish P and
-    the two quarantine tables (rows with bad dates, keys with conflicting winners).
-
-    P is written bucketed by store so later per-store jobs and merges do not
-    re-shuffle it.
-    """
-    res = pnl.load_panel(tables.read_store_weeks(spark, data_dir))
-    if out_dir:
-        write_panel(res.panel, f"{out_dir}/panel")
-        res.rejected_rows.write.mode("overwrite").parquet(f"{out_dir}/quarantine_rows")
-        res.conflicting_keys.write.mode("overwrite").parquet(f"{out_dir}/quarantine_keys")
-        return spark.read.parquet(f"{out_dir}/panel").select(*pnl.CLEAN_COLUMNS)
-    return res.panel
-
-
-PANEL_BUCKETS = 64
-
-
-def panel_bucket(col="store"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(PANEL_BUCKETS)).cast("int")
-
-
-def write_panel(panel: DataFrame, path: str) -> None:
-    """Write P partitioned by a store bucket, sorted by key within files."""
-    (panel.withColumn("bucket", panel_bucket())
-     .repartition("bucket").sortWithinPartitions("store", "date")
-     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+    """Load the feed into a stored clean panel at ``out_dir`` (a new folder), with its
+    quarantined keys and rows beside it, and return the panel."""
+    table = out_dir or scratch_path(spark, "panel")
+    panel_table.append_feed(tables.read_store_weeks(spark, data_dir), table)
+    return panel_table.read_panel(spark, table)
 
 
 def merge_store_weeks(spark: SparkSession, data_dir: str, cutoff: str = "2012-06-01 00:00:00",
                       work_dir: str | None = None) -> DataFrame:
     """Store P as of load time ``cutoff``, then upsert the rows loaded after it.
 
-    The stored panel is partitioned by store bucket; the merge rewrites only
-    the buckets holding a changed key (dynamic partition overwrite), so a
-    small late delivery does not rewrite the whole panel.  Running the same
-    merge again leaves the table unchanged.
+    Each delivery is decided on its own and appended, so the cost of a merge
+    follows the delivery, not the panel; running it again changes nothing.
     """
     raw = tables.read_store_weeks(spark, data_dir)
     ts = F.to_timestamp(F.lit(cutoff))
-    work_dir = work_dir or scratch_path(spark, "merge")
-    table = f"{work_dir}/panel"
-    write_panel(pnl.clean_panel(raw.filter(F.col("loaded_at") <= ts)), table)
-    upsert_panel(spark, table, raw.filter(F.col("loaded_at") > ts))
-    return spark.read.parquet(table).select(*pnl.CLEAN_COLUMNS)
-
+    table = work_dir or scratch_path(spark, "merge")
+    panel_table.append_feed(raw.filter(F.col("loaded_at") <= ts), table)
+    panel_table.append_feed(raw.filter(F.col("loaded_at") > ts), table)
+    return panel_table.read_panel(spark, table)
 
-def upsert_panel(spark: SparkSession, table: str, new_raw: DataFrame) -> DataFrame:
-    """Upsert feed rows into the stored panel table at ``table`` in place.
 
-    Returns the (store) keys whose rows changed.  Only the buckets of stores
-    with new rows are read, merged and overwritten.
-    """
-    stored = spark.read.parquet(table)
-    touched = (pnl.typed_rows(new_raw).filter(F.col("date").isNotNull())
-               .select("store").distinct().withColumn("bucket", panel_bucket()))
-    buckets = touched.select("bucket").distinct()
-    affected = stored.join(buckets, "bucket", "left_semi").drop("bucket")
-    merged = pnl.merge_panel(affected, new_raw).withColumn("bucket", panel_bucket())
-    # Cut lineage before overwriting the partitions the plan reads from.
-    merged = merged.checkpoint(eager=True)
-    (merged.repartition("bucket").sortWithinPartitions("store", "date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
-    return touched.select("store")
+def quarantine_store_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed row kept out of the panel for a fault, with the reason and its file."""
+    return pnl.faulty_rows(tables.read_store_weeks(spark, data_dir))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -103,22 +64,24 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build F; with ``out_dir`` write it as Parquet and as CSV (checked by reading
-    the CSV back), and report the warm-up and gap audits beside it."""
-    panel = clean_panel(spark, data_dir)
-    f = feat.build_features(panel)
-    if not out_dir:
-        return f
-    tables.write_features_table(f, f"{out_dir}/features")
+    """Build F and write it below ``out_dir`` (a new folder) as Parquet and as CSV,
+    which is read back and compared, with the warm-up and gap audits beside it."""
+    out_dir = out_dir or scratch_path(spark, "feature-table")
+    history = feat.checked_history(clean_panel(spark, data_dir))
+    tables.write_features_table(feat.trim_history(history), f"{out_dir}/features")
+    f = spark.read.schema(tables.FEATURE_SCHEMA).parquet(f"{out_dir}/features")
     tables.write_features_csv(f, f"{out_dir}/features_csv")
-    back = tables.read_features_csv(spark, f"{out_dir}/features_csv")
-    stored = spark.read.parquet(f"{out_dir}/features")
-    if back.exceptAll(stored).limit(1).count() or stored.exceptAll(back).limit(1).count():
+    if _content(tables.read_features_csv(spark, f"{out_dir}/features_csv")) != _content(f):
         raise ValueError("feature CSV does not read back equal to the Parquet table")
-    pre = feat.history_features(panel.select(*feat.REQUIRED_COLUMNS), with_lag3=True)
-    feat.audit_warmup(pre).write.mode("overwrite").parquet(f"{out_dir}/audit_warmup")
-    feat.gap_check(panel).write.mode("overwrite").parquet(f"{out_dir}/gap_check")
-    return stored
+    feat.audit_warmup(history).write.parquet(f"{out_dir}/audit_warmup")
+    feat.gap_check(history).write.parquet(f"{out_dir}/gap_check")
+    return f
+
+
+def _content(df: DataFrame) -> tuple:
+    """Row count and summed row hashes: equal for equal rows in any order, without a shuffle."""
+    row = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(row)).first())
 
 
 def pretrim_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,45 +111,36 @@ def update_features_incremental(spark: SparkSession, data_dir: str,
     """Features as of ``cutoff``, then a merge of later rows and a rebuild of
     only the stores whose panel rows changed.
 
-    The feature table is partitioned by store bucket like the panel; buckets
-    with no changed store are not rewritten.  A store's features depend only
-    on its own series, so recomputing the changed stores' series reproduces a
-    full rebuild.
+    A store's features depend only on its own series, so recomputing the
+    changed stores' series reproduces a full rebuild.
     """
     raw = tables.read_store_weeks(spark, data_dir)
     ts = F.to_timestamp(F.lit(cutoff))
     work_dir = work_dir or scratch_path(spark, "features")
-    ptable, ftable = f"{work_dir}/panel", f"{work_dir}/features"
-    write_panel(pnl.clean_panel(raw.filter(F.col("loaded_at") <= ts)), ptable)
-    first = feat.build_features(spark.read.parquet(ptable).drop("bucket"))
-    write_features_bucketed(first, ftable)
-
-    new_raw = raw.filter(F.col("loaded_at") > ts)
-    touched = (pnl.typed_rows(new_raw).filter(F.col("date").isNotNull())
-               .select("store").distinct().checkpoint(eager=True))
-    before = (spark.read.parquet(ptable).select(*pnl.CLEAN_COLUMNS)
-              .join(touched, "store", "left_semi").checkpoint(eager=True))
-    upsert_panel(spark, ptable, new_raw)
-    after = spark.read.parquet(ptable).select(*pnl.CLEAN_COLUMNS)
-    after_touched = after.join(touched, "store", "left_semi")
-    # A store changed when any of its panel rows was added, replaced or removed;
-    # only stores with new feed rows can have changed.
-    diff = before.exceptAll(after_touched).unionByName(after_touched.exceptAll(before))
-    changed = diff.select("store").distinct().checkpoint(eager=True)
-    refreshed = feat.build_features(after.join(changed, "store", "left_semi"))
-    refreshed = refreshed.withColumn("bucket", panel_bucket()).checkpoint(eager=True)
-    old = spark.read.parquet(ftable)
-    buckets = changed.select(panel_bucket().alias("bucket")).distinct()
-    kept = (old.join(buckets, "bucket", "left_semi")
-            .join(changed, "store", "left_anti"))
-    out = kept.unionByName(refreshed).checkpoint(eager=True)
-    (out.repartition("bucket").sortWithinPartitions("store", "date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(ftable))
-    return spark.read.parquet(ftable).select(*tables.FEATURE_COLUMNS)
-
-
-def write_features_bucketed(f: DataFrame, path: str) -> None:
-    (f.withColumn("bucket", panel_bucket())
-     .repartition("bucket").sortWithinPartitions("store", "date")
-     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+    panel, features = f"{work_dir}/panel", f"{work_dir}/features"
+    panel_table.append_feed(raw.filter(F.col("loaded_at") <= ts), panel)
+    old = panel_table.read_panel(spark, panel)
+    store_features(feat.build_features(old), old.select("store").distinct(), features)
+
+    late = raw.filter(F.col("loaded_at") > ts)
+    # Rows loaded later win every week they name, so they name the changed stores.
+    changed = stored(pnl.typed_rows(late).filter(F.col("date").isNotNull()).select("store").distinct(),
+                     "changed-stores")
+    panel_table.append_feed(late, panel)
+    series = panel_table.read_panel(spark, panel).join(changed, "store", "left_semi")
+    store_features(feat.build_features(series), changed, features)
+    return read_features(spark, features)
+
+
+def store_features(f: DataFrame, stores: DataFrame, table: str) -> None:
+    """Append new feature rows of ``stores``; the second write makes them the live ones."""
+    version = F.lit(new_version()).alias("version")
+    f.select(*tables.FEATURE_COLUMNS, version).write.mode("append").parquet(f"{table}/rows")
+    stores.select("store", version).write.mode("append").parquet(f"{table}/versions")
+
+
+def read_features(spark: SparkSession, table: str) -> DataFrame:
+    """The feature rows of each store's newest version."""
+    live = spark.read.parquet(f"{table}/versions").groupBy("store").agg(F.max("version").alias("version"))
+    return (spark.read.parquet(f"{table}/rows").join(live, ["store", "version"], "left_semi")
+            .select(*tables.FEATURE_COLUMNS))

@@ -1,9 +1,10 @@
 """Atomic publication of a set of tables.
 
-Tables are written under ``<root>/v=<version>/<name>``; a pointer file
-``<root>/CURRENT`` names the live version and is replaced by writing a new
-file and renaming it over the old one, which is atomic on HDFS-style and
-POSIX file systems.  Readers call :func:`current_tables`.
+Tables are written under ``<root>/v=<version>/<name>``.  A version is live once
+its empty marker file exists, and readers take the newest live version, so they
+see all tables of one version or all of another.  Nothing is renamed, replaced
+or deleted: a publication that stops half-way leaves the live version as it was,
+on object stores too.
 """
 
 from __future__ import annotations
@@ -13,44 +14,37 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+MARKER = "_PUBLISHED"
 
-def _fs(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(conf), jvm
+
+def new_version() -> str:
+    """A name that sorts after those given out before."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _path(spark: SparkSession, name: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def publish_tables(spark: SparkSession, root: str, built: dict[str, DataFrame]) -> dict[str, int]:
-    version = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    """Write the tables as one new version; returns their row counts."""
+    version = new_version()
     counts = {}
     for name, df in built.items():
         path = f"{root}/v={version}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts[name] = spark.read.parquet(path).count()
-    fs, jvm = _fs(spark, root)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{root}/_CURRENT.{version}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(version.encode("utf-8")))
-    out.close()
-    cur = jvm.org.apache.hadoop.fs.Path(f"{root}/CURRENT")
-    if fs.exists(cur):
-        fs.delete(cur, False)
-    fs.rename(tmp, cur)
+        df.write.parquet(path)
+        counts[name] = spark.read.schema(df.schema).parquet(path).count()
+    marker, fs = _path(spark, f"{root}/v={version}/{MARKER}")
+    fs.create(marker, False).close()
     return counts
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    fs, jvm = _fs(spark, root)
-    cur = jvm.org.apache.hadoop.fs.Path(f"{root}/CURRENT")
-    if not fs.exists(cur):
-        return None
-    stream = fs.open(cur)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
-    line = reader.readLine()
-    reader.close()
-    return line
-
-
-def current_tables(spark: SparkSession, root: str, name: str) -> DataFrame:
+    pattern, fs = _path(spark, f"{root}/v=*/{MARKER}")
+    live = [s.getPath().getParent().getName() for s in fs.globStatus(pattern) or []]
+    return max(live).removeprefix("v=") if live else None
+
+
+def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/v={current_version(spark, root)}/{name}")

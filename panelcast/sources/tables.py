@@ -125,13 +125,13 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_features_table(df: DataFrame, path: str) -> None:
     """Type-preserving snapshot of the feature table (Parquet)."""
-    df.select(*FEATURE_COLUMNS).write.mode("overwrite").parquet(path)
+    df.select(*FEATURE_COLUMNS).write.parquet(path)
 
 
 def write_features_csv(df: DataFrame, path: str) -> None:
     """The feature table as text: header, 'NA' for null, ISO dates."""
     (df.select(*FEATURE_COLUMNS)
-       .write.mode("overwrite")
+       .write
        .option("header", True).option("nullValue", "NA").option("dateFormat", "yyyy-MM-dd")
        .csv(path))
 
@@ -143,13 +143,6 @@ def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def nan_to_null(c):
     """NaN is not a value in this project: it becomes null on ingest."""
     col = F.col(c) if isinstance(c, str) else c

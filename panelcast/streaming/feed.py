@@ -7,10 +7,9 @@ than a year after their week update their key whenever they come.  There is
 deliberately no watermark: a correction may arrive at any time, and the state
 is bounded by the number of panel keys, not by the feed.
 
-Each micro-batch upserts the changed keys into a bucket-partitioned Parquet
-table, rewriting only the buckets it touches.  The upsert is idempotent, so a
-micro-batch replayed after a failure leaves the table as one run would; the
-checkpoint folder makes stops and restarts lose or repeat nothing.
+Each micro-batch appends the keys it changed to the stored tables, whose readers
+take the newest row of a key.  A micro-batch replayed after a failure therefore
+changes no result, and the checkpoint folder makes stops and restarts lose nothing.
 """
 
 from __future__ import annotations
@@ -22,121 +21,82 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import forecasts as fc
 from panelcast.operators import panel as pnl
+from panelcast.plans import publish
+from panelcast.sources import panel_table
 from panelcast.sources.tables import MODEL_FORECASTS_SCHEMA, STORE_WEEKS_SCHEMA
 
-BUCKETS = 64
-
-
-def _bucket(col: str = "store"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
-
-
-def upsert(batch: DataFrame, table: str, key: list[str], delete: str | None = None) -> None:
-    """Replace the rows of ``key`` found in ``batch`` in the table at ``table``.
-
-    Rows flagged by the boolean column ``delete`` remove their key.  Only the
-    buckets holding a changed key are read and overwritten.
-    """
-    spark = batch.sparkSession
-    upd = batch.withColumn("bucket", _bucket())
-    if not _table_exists(spark, table):
-        keep = upd if delete is None else upd.filter(~F.col(delete)).drop(delete)
-        (keep.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(table))
-        return
-    stored = spark.read.parquet(table)
-    buckets = upd.select("bucket").distinct()
-    old = stored.join(buckets, "bucket", "left_semi").join(upd.select(*key), key, "left_anti")
-    new = upd if delete is None else upd.filter(~F.col(delete)).drop(delete)
-    merged = old.unionByName(new.select(*old.columns))
-    # Written data must not depend on the files being replaced.
-    merged = merged.checkpoint(eager=True)
-    (merged.repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
-
-
 def panel_updates(raw_stream: DataFrame) -> DataFrame:
     """Streaming winners of every key seen so far, with the conflict flag."""
     typed = pnl.typed_rows(raw_stream).filter(F.col("date").isNotNull())
     return pnl.winners(typed)
 
 
+def _start(updates: DataFrame, mode: str, checkpoint: str, apply, available_now: bool):
+    w = (updates.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+         .foreachBatch(lambda batch, batch_id: apply(batch)))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
+    return w.start()
+
+
 def start_panel_stream(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
-                       available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Read feed files from ``source_dir`` as a stream and keep the panel table current.
+                       available_now: bool = True, max_files_per_trigger: int | None = None) -> list:
+    """Read feed files from ``source_dir`` as a stream and keep the stored panel current.
 
-    Returns the started query; with ``available_now`` it stops by itself once
-    the files present at start are processed.
+    Returns the two started queries, one for the panel's weeks and one for the
+    rows without a valid date; with ``available_now`` they stop by themselves
+    once the files present at start are processed.
     """
     reader = spark.readStream.schema(STORE_WEEKS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    updates = panel_updates(reader.parquet(source_dir))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.select(*pnl.CLEAN_COLUMNS, "conflict"), table, ["store", "date"], delete="conflict")
-
-    w = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(apply))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
-
-
-def read_panel(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*pnl.CLEAN_COLUMNS)
-
-
-def forecast_updates(fc_stream: DataFrame) -> DataFrame:
-    return fc.latest_forecasts(fc_stream)
+    raw = reader.parquet(source_dir)
+    return [
+        _start(panel_updates(raw), "update", f"{checkpoint}/weeks",
+               lambda batch: panel_table.append_weeks(batch, table), available_now),
+        _start(pnl.rejected_rows(pnl.typed_rows(raw)), "append", f"{checkpoint}/rejected",
+               lambda batch: panel_table.append_rejected(batch, table), available_now),
+    ]
+
+
+def publish_accuracy(spark: SparkSession, panel: str, forecasts: str, result: str) -> None:
+    """Publish per-run WAPE of the two stored tables as the new version of ``result``."""
+    if not (_has_rows(spark, f"{panel}/weeks") and _has_rows(spark, forecasts)):
+        return
+    joined = fc.join_actuals(spark.read.parquet(forecasts), panel_table.read_panel(spark, panel))
+    publish.publish_tables(spark, result, {"accuracy": fc.wape(joined)})
 
 
-def publish_accuracy(spark: SparkSession, panel_table: str, forecast_table: str, result: str) -> None:
-    """Recompute per-run WAPE from the two current tables and replace the result."""
-    if not (_table_exists(spark, panel_table) and _table_exists(spark, forecast_table)):
-        return
-    panel = read_panel(spark, panel_table)
-    latest = spark.read.parquet(forecast_table).select(*fc.FORECAST_KEY, "yhat")
-    actual = panel.select("store", F.col("date").alias("target_date"), "weekly_sales")
-    joined = latest.join(actual, ["store", "target_date"], "left")
-    fc.wape(joined).write.mode("overwrite").parquet(result)
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
 def start_accuracy_streams(spark: SparkSession, feed_dir: str, forecast_dir: str, work_dir: str,
-                           available_now: bool = True):
-    """Two streams, forecasts and the feed, each upserting its table and then
-    republishing the per-run accuracy table at ``work_dir/accuracy``."""
-    panel_table, fc_table, result = f"{work_dir}/panel", f"{work_dir}/forecasts", f"{work_dir}/accuracy"
-    # Both queries' micro-batch functions run on the Spark driver; the lock
-    # keeps one query from rewriting a table while the other reads it.
+                           available_now: bool = True) -> list:
+    """Two streams, forecasts and the feed, each appending to its stored table and
+    then republishing the accuracy of every run."""
+    panel, forecasts, result = f"{work_dir}/panel", f"{work_dir}/forecasts", f"{work_dir}/accuracy"
+    # Both queries' micro-batch functions run on the Spark driver; the lock keeps
+    # an accuracy table from being published after one that knows more.
     lock = threading.Lock()
 
-    def apply_panel(batch: DataFrame, batch_id: int) -> None:
+    def apply_panel(batch: DataFrame) -> None:
         with lock:
-            upsert(batch.select(*pnl.CLEAN_COLUMNS, "conflict"), panel_table, ["store", "date"],
-                   delete="conflict")
-            publish_accuracy(spark, panel_table, fc_table, result)
+            panel_table.append_weeks(batch, panel)
+            publish_accuracy(spark, panel, forecasts, result)
 
-    def apply_fc(batch: DataFrame, batch_id: int) -> None:
+    def apply_forecasts(batch: DataFrame) -> None:
         with lock:
-            upsert(batch, fc_table, fc.FORECAST_KEY)
-            publish_accuracy(spark, panel_table, fc_table, result)
+            batch.write.mode("append").parquet(forecasts)
+            publish_accuracy(spark, panel, forecasts, result)
 
-    feed = panel_updates(spark.readStream.schema(STORE_WEEKS_SCHEMA).parquet(feed_dir))
-    fcs = forecast_updates(spark.readStream.schema(MODEL_FORECASTS_SCHEMA).parquet(forecast_dir))
-    queries = []
-    for df, fn, name in ((feed, apply_panel, "feed"), (fcs, apply_fc, "forecasts")):
-        w = (df.writeStream.outputMode("update")
-             .option("checkpointLocation", f"{work_dir}/_checkpoints/{name}").foreachBatch(fn))
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-        queries.append(w.start())
-    return queries
+    feed = spark.readStream.schema(STORE_WEEKS_SCHEMA).parquet(feed_dir)
+    delivered = spark.readStream.schema(MODEL_FORECASTS_SCHEMA).parquet(forecast_dir)
+    return [
+        _start(panel_updates(feed), "update", f"{work_dir}/_checkpoints/feed", apply_panel, available_now),
+        _start(delivered, "append", f"{work_dir}/_checkpoints/forecasts", apply_forecasts, available_now),
+    ]
 
 
 def read_accuracy(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{work_dir}/accuracy")
+    return publish.current_table(spark, f"{work_dir}/accuracy", "accuracy")

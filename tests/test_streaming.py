@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows
 from panelcast.operators import panel as pnl
 from panelcast.plans import ingest
+from panelcast.sources import panel_table
 from panelcast.sources.tables import read_table
 from panelcast.streaming import feed
 
@@ -19,12 +20,11 @@ def test_restarted_stream_equals_batch_load(spark, data_root, tmp_path):
     half = batches[len(batches) // 2]
     src, table, ckpt = (str(tmp_path / n) for n in ("src", "panel", "ckpt"))
     # Two deliveries: the earlier batches, then the rest after a restart.
-    raw.filter(F.col("batch_id") < half).write.parquet(f"{src}/part1")
-    q = feed.start_panel_stream(spark, f"{src}/*", table, ckpt)
-    q.awaitTermination(300)
-    raw.filter(F.col("batch_id") >= half).write.parquet(f"{src}/part2")
-    q = feed.start_panel_stream(spark, f"{src}/*", table, ckpt)
-    q.awaitTermination(300)
+    for part, rows in (("part1", F.col("batch_id") < half), ("part2", F.col("batch_id") >= half)):
+        raw.filter(rows).write.parquet(f"{src}/{part}")
+        for query in feed.start_panel_stream(spark, f"{src}/*", table, ckpt):
+            assert query.awaitTermination(300)
     want = ingest.clean_panel(spark, data_dir).select(*pnl.CLEAN_COLUMNS)
-    got = feed.read_panel(spark, table)
-    assert_same_rows(got, want.columns, want.collect())
+    assert_same_rows(panel_table.read_panel(spark, table), want.columns, want.collect())
+    rejected = pnl.rejected_rows(pnl.typed_rows(raw)).distinct()
+    assert_same_rows(panel_table.read_rejected(spark, table), rejected.columns, rejected.collect())
