@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.ranking import with_global_position
@@ -171,9 +171,16 @@ def scaler_transform(df: DataFrame, stats: DataFrame, cols=SCALED_COLUMNS, by=("
 
 
 def scaler_inverse(df: DataFrame, stats: DataFrame, col: str = "weekly_sales",
-                   stat: str = "weekly_sales", by=("store",), out: str | None = None) -> DataFrame:
-    """x * sd + mean with the group's statistics: back to sales units."""
-    s = stats.select(*by, F.col(f"{stat}_mean").alias("_m"), F.col(f"{stat}_sd").alias("_s"))
+                   stat: str = "weekly_sales", by=("store",), out: str | None = None,
+                   zero_for_constant: bool = False) -> DataFrame:
+    """x * sd + mean with the group's statistics: back to sales units.
+
+    With ``zero_for_constant``, as in :func:`scaler_transform`, a group without
+    an sd gives its mean.
+    """
+    sd = F.col(f"{stat}_sd")
+    s = stats.select(*by, F.col(f"{stat}_mean").alias("_m"),
+                     (F.coalesce(sd, F.lit(0.0)) if zero_for_constant else sd).alias("_s"))
     j = df.join(s, list(by), "left")
     return j.withColumn(out or col, F.col(col) * F.col("_s") + F.col("_m")).drop("_m", "_s")
 
@@ -198,8 +205,3 @@ def scale_folds(folded: DataFrame, cols=SCALED_COLUMNS, raw_target: bool = False
 
 def fold_stats(folded: DataFrame, cols=SCALED_COLUMNS) -> DataFrame:
     return scaler_fit(folded.filter(F.col("role") == "train"), cols, by=("fold", "store"))
-
-
-__all__ = ["SCALED_COLUMNS", "split_by_dates", "split_by_rows", "split_by_days", "expanding_folds",
-           "calendar_folds", "with_final_split", "fold_ranges", "scaler_fit", "scaler_transform",
-           "scaler_inverse", "scale_folds", "fold_stats", "Window"]

@@ -9,6 +9,7 @@ from panelcast.operators import arima as ar
 from panelcast.operators import backtest as bt
 from panelcast.operators import design as dm
 from panelcast.plans.ingest import feature_table
+from panelcast.session import scratch_path
 
 
 def fold_rows(f: DataFrame, xreg: bool, k: int = 5, final_only: bool = False, folds_only: bool = False):
@@ -76,7 +77,7 @@ def arima_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return ar.pooled_wape(_score(fits, stats, actual)).orderBy("fold")
 
 
-def _holdout_row(scored: DataFrame, label: str) -> DataFrame:
+def holdout_row(scored: DataFrame, label: str) -> DataFrame:
     d = F.col("weekly_sales") - F.col("yhat")
     return scored.filter(F.col("weekly_sales").isNotNull()).agg(
         F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("yhat").isNull()).alias("n_missing"),
@@ -89,9 +90,9 @@ def arima_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Blind forecasts of the whole test window from each store's training series."""
     fits, stats, actual = _run(spark, data_dir, xreg=False, stepwise=True, final_only=True)
     scored = _score(fits, stats, actual)
-    if out_dir:
-        scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
-    return _holdout_row(scored, "arima")
+    out_dir = out_dir or scratch_path(spark, "arima")
+    scored.write.parquet(f"{out_dir}/scored")
+    return holdout_row(spark.read.parquet(f"{out_dir}/scored"), "arima")
 
 
 def arimax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +109,10 @@ def arimax_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Test WAPE using the actual test-period regressors; coefficients from the same fit."""
     fits, stats, actual = _run(spark, data_dir, xreg=True, stepwise=True, final_only=True)
     scored = _score(fits, stats, actual)
-    if out_dir:
-        scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
-        coefficients(fits).write.mode("overwrite").parquet(f"{out_dir}/coefficients")
-    return _holdout_row(scored, "arimax")
+    out_dir = out_dir or scratch_path(spark, "arimax")
+    scored.write.parquet(f"{out_dir}/scored")
+    coefficients(fits).write.parquet(f"{out_dir}/coefficients")
+    return holdout_row(spark.read.parquet(f"{out_dir}/scored"), "arimax")
 
 
 def coefficients(fits: DataFrame) -> DataFrame:

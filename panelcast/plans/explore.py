@@ -141,6 +141,6 @@ def explore_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None
     rows = []
     for name, build in EXPLORATION_TABLES.items():
         path = f"{out_dir}/{name}"
-        build(panel).write.mode("overwrite").parquet(path)
+        build(panel).write.parquet(path)
         rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")

@@ -4,39 +4,55 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.lasso_solver import lambda_grid
+from panelcast.functions.lasso_solver import lambda_grid, solve_path
 from panelcast.operators import backtest as bt
 from panelcast.operators import design as dm
 from panelcast.operators import explore as ex
 from panelcast.operators import lasso as ls
 from panelcast.plans.ingest import clean_panel, feature_table
-from panelcast.session import scratch_path
+from panelcast.session import scratch_path, stored
+
+
+# Engineered predictors by kind, for measuring what each kind adds.
+FEATURE_GROUPS = {
+    "covariates": ["holiday_flagHoliday", "temperature", "fuel_price", "cpi", "unemployment"],
+    "calendar": ["year", "month", "week", "is_q4TRUE", "is_q4FALSE"],
+    "history": ["lag1", "lag2", "lag4", "lag8", "ma4", "ma8", "store_mean_to_prev", "store_sd_to_prev"],
+    "seasonal": ["sin1", "cos1", "sin2", "cos2"],
+    "interactions": ["inter_holiday_lag1", "inter_temp_holiday", "inter_cpi_unemp"],
+}
 
 
 @dataclass
 class Prepared:
     train: DataFrame          # scaled, complete design rows of the training dates
-    test: DataFrame           # scaled, complete design rows of the test dates
+    test: DataFrame           # the same of the test dates; ``actual`` holds the sales as delivered
     stats: DataFrame          # per-store scaler of the training rows
     raw_train: DataFrame      # unscaled training rows of F
     features: list[str]
 
 
-def prepare(f: DataFrame, preset: str, frac: float = 0.8) -> Prepared:
+def prepare(f: DataFrame, preset: str, frac: float = 0.8, stats: DataFrame | None = None) -> Prepared:
     """Split F by dates, scale with training statistics (constant columns as 0),
-    and build complete design rows of ``preset`` with scaled weekly_sales as y."""
+    and build complete design rows of ``preset`` with scaled weekly_sales as y.
+
+    ``stats`` is the scaler of a saved model; without it one is fitted.
+    """
     split = bt.split_by_dates(f, frac)
     raw_train = split.filter(F.col("role") == "train").drop("role")
-    stats = bt.scaler_fit(raw_train)
-    scaled = bt.scaler_transform(split, stats, zero_for_constant=True)
+    if stats is None:
+        stats = stored(bt.scaler_fit(raw_train), "scaler")
+    scaled = bt.scaler_transform(split.withColumn("actual", F.col("weekly_sales")), stats,
+                                 zero_for_constant=True)
     features = dm.feature_names(preset)
     wide = dm.design_wide(scaled.withColumn("y", F.col("weekly_sales")), preset,
-                          keep=("store", "date", "role", "y"))
+                          keep=("store", "date", "role", "actual", "y"))
     wide = wide.dropna(subset=["y"]).withColumnRenamed("y", "weekly_sales")
-    wide = wide.checkpoint(eager=True)
+    wide = stored(wide, "design")
     return Prepared(wide.filter(F.col("role") == "train"), wide.filter(F.col("role") == "test"),
                     stats, raw_train, features)
 
@@ -47,11 +63,29 @@ def _cv_rows(prep: Prepared, preset: str):
     scaled = bt.scale_folds(folds, zero_for_constant=True)
     wide = dm.design_wide(scaled.withColumn("y", F.col("weekly_sales")), preset,
                           keep=("fold", "store", "date", "role", "y"))
-    return wide.dropna(subset=["y"]).withColumnRenamed("y", "weekly_sales").checkpoint(eager=True)
+    return wide.dropna(subset=["y"]).withColumnRenamed("y", "weekly_sales")
 
 
 def grid_for(prep: Prepared):
-    return lambda_grid(ls.fit_moments(prep.train, prep.features), 100, len(prep.features))
+    return lambda_grid(ls.fit_moments(prep.train, prep.features))
+
+
+@dataclass
+class Tuned:
+    lam: float
+    b0: float
+    b: np.ndarray
+    cv: list                  # (lambda_index, fold, lambda, mse)
+    best: int                 # the lambda_index chosen
+
+
+def tune(train: dict, folds: dict) -> Tuned:
+    """Choose the penalty on the folds and fit it, from the sums of their rows alone."""
+    m = ls.to_moments(train)
+    lams = lambda_grid(m)
+    cv, best = ls.validation_errors(folds, lams)
+    lam = float(lams[best - 1])
+    return Tuned(lam, *ls.solve(m, lam), cv, best)
 
 
 def lasso_lambda_grid(spark: SparkSession, data_dir: str, preset: str = "full") -> DataFrame:
@@ -63,18 +97,18 @@ def lasso_lambda_grid(spark: SparkSession, data_dir: str, preset: str = "full")
 
 def lasso_fit(spark: SparkSession, data_dir: str, lam: float = 0.01, preset: str = "full",
               out_dir: str | None = None) -> DataFrame:
+    """Coefficients at one penalty, saved with their scaler below ``out_dir`` (a new folder)."""
     prep = prepare(feature_table(spark, data_dir), preset)
     b0, b = ls.fit(prep.train, prep.features, lam)
     coefs = ls.coef_table(spark, prep.features, b0, b)
-    if out_dir:
-        save_lasso(coefs, prep.stats, out_dir)
+    save_lasso(coefs, prep.stats, out_dir or scratch_path(spark, "lasso-fit"))
     return coefs
 
 
 def save_lasso(coefs: DataFrame, stats: DataFrame, out_dir: str) -> None:
     """Coefficients and the scaler they were fitted with, as Parquet tables."""
-    coefs.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/coefficients")
-    stats.write.mode("overwrite").parquet(f"{out_dir}/scaler")
+    coefs.coalesce(1).write.parquet(f"{out_dir}/coefficients")
+    stats.write.parquet(f"{out_dir}/scaler")
 
 
 def lasso_cv(spark: SparkSession, data_dir: str, preset: str = "full") -> DataFrame:
@@ -99,37 +133,78 @@ def lasso_path_norms(spark: SparkSession, data_dir: str, include_intercept: bool
     return ls.path_norms(lasso_path(spark, data_dir), include_intercept)
 
 
-def _score(prep: Prepared, b0, b) -> DataFrame:
-    """Test rows scored and returned to sales units with their store's training stats."""
-    scored = ls.predict(prep.test, prep.features, b0, b, out="yhat_scaled")
-    back = bt.scaler_inverse(scored, prep.stats, col="yhat_scaled", out="yhat")
-    back = bt.scaler_inverse(back, prep.stats, col="weekly_sales", out="weekly_sales")
-    return back.select("store", "date", "weekly_sales", "yhat").dropna(subset=["yhat", "weekly_sales"])
+def lasso_selected_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient of every engineered feature at every penalty, and where it first enters.
+
+    The two fourth-quarter dummies are opposites, so only the difference of
+    their coefficients is determined; they are reported as one feature.
+    """
+    prep = prepare(feature_table(spark, data_dir), "full")
+    m = ls.fit_moments(prep.train, prep.features)
+    lams = lambda_grid(m)
+    _, b = solve_path(m, lams)
+    _, best = ls.validation_errors(ls.fold_sums(_cv_rows(prep, "full"), prep.features), lams)
+    coefs = dict(zip(prep.features, b.T))
+    coefs["is_q4"] = coefs.pop("is_q4TRUE") - coefs.pop("is_q4FALSE")
+    rows = []
+    for name, path in coefs.items():
+        entry = next((k + 1 for k, v in enumerate(path) if v != 0.0), None)
+        rows += [(k + 1, float(lams[k]), name, float(v), bool(v != 0.0), entry, k + 1 == best)
+                 for k, v in enumerate(path)]
+    return spark.createDataFrame(rows, "lambda_index int, lambda double, feature string, coef double, "
+                                       "selected boolean, entry_index int, is_best boolean")
 
 
-def holdout_metrics(scored: DataFrame) -> DataFrame:
+def to_sales(scored: DataFrame, stats: DataFrame) -> DataFrame:
+    """``yhat_scaled`` as ``yhat`` in sales units beside the delivered sales."""
+    back = bt.scaler_inverse(scored, stats, col="yhat_scaled", out="yhat", zero_for_constant=True)
+    return back.withColumn("weekly_sales", F.col("actual"))
+
+
+def holdout_metrics(scored: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     d = F.col("weekly_sales") - F.col("yhat")
-    return scored.agg(F.count(F.lit(1)).alias("n_test"),
-                      F.avg(d * d).alias("test_mse"),
-                      F.try_divide(F.sum(F.abs(d)), F.sum(F.abs("weekly_sales"))).alias("test_wape"))
+    return scored.groupBy(*by).agg(F.count(F.lit(1)).alias("n_test"),
+                                   F.avg(d * d).alias("test_mse"),
+                                   F.try_divide(F.sum(F.abs(d)), F.sum(F.abs("weekly_sales"))).alias("test_wape"))
 
 
 def lasso_holdout(spark: SparkSession, f: DataFrame, preset: str, label: str,
                   out_dir: str | None = None) -> DataFrame:
+    """Tune, refit and score the test dates; scored rows, coefficients, scaler and
+    cross-validation table are written below ``out_dir`` (a new folder)."""
+    out_dir = out_dir or scratch_path(spark, label)
     prep = prepare(f, preset)
-    lams = grid_for(prep)
-    rows, best = ls.cross_validate(_cv_rows(prep, preset), prep.features, lams)
-    lam = float(lams[best - 1])
-    b0, b = ls.fit(prep.train, prep.features, lam)
-    scored = _score(prep, b0, b).checkpoint(eager=True)
-    n_features = int(sum(1 for v in b if v != 0.0))
-    if out_dir:
-        scored.write.mode("overwrite").parquet(f"{out_dir}/scored")
-        save_lasso(ls.coef_table(spark, prep.features, b0, b), prep.stats, out_dir)
-        ls.cv_table(spark, rows, best).write.mode("overwrite").parquet(f"{out_dir}/cv")
-    m = holdout_metrics(scored)
-    return m.select(F.lit(label).alias("model"), F.lit(lam).alias("best_lambda"),
-                    F.lit(n_features).cast("int").alias("n_features"), "n_test", "test_mse", "test_wape")
+    fit = tune(ls.row_sums(prep.train, prep.features), ls.fold_sums(_cv_rows(prep, preset), prep.features))
+    save_lasso(ls.coef_table(spark, prep.features, fit.b0, fit.b), prep.stats, out_dir)
+    ls.cv_table(spark, fit.cv, fit.best).write.parquet(f"{out_dir}/cv")
+    scored = to_sales(ls.predict(prep.test, prep.features, fit.b0, fit.b, out="yhat_scaled"), prep.stats)
+    scored.select("store", "date", "weekly_sales", "yhat").write.parquet(f"{out_dir}/scored")
+    m = holdout_metrics(spark.read.parquet(f"{out_dir}/scored"))
+    return m.select(F.lit(label).alias("model"), F.lit(fit.lam).alias("best_lambda"),
+                    F.lit(int(np.count_nonzero(fit.b))).alias("n_features"), "n_test", "test_mse", "test_wape")
+
+
+def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the full LASSO, and of the same without each group of features.
+
+    Every run is tuned on its own.  Leaving predictors out only drops rows and
+    columns of the summed products, so the data is read once for all runs.
+    """
+    prep = prepare(feature_table(spark, data_dir), "full")
+    train = ls.row_sums(prep.train, prep.features)
+    folds = ls.fold_sums(_cv_rows(prep, "full"), prep.features)
+    scored, runs = prep.test, []
+    for left_out, group in {"none": [], **FEATURE_GROUPS}.items():
+        keep = [i for i, name in enumerate(prep.features) if name not in group]
+        fit = tune(ls.restrict(train, keep), {k: ls.restrict(s, keep) for k, s in folds.items()})
+        scored = ls.predict(scored, [prep.features[i] for i in keep], fit.b0, fit.b, out=f"without_{left_out}")
+        runs.append((left_out, fit.lam, int(np.count_nonzero(fit.b))))
+    names = [F.struct(F.lit(run[0]).alias("left_out"), F.col(f"without_{run[0]}").alias("yhat_scaled"))
+             for run in runs]
+    long = scored.select("store", "date", "actual", F.inline(F.array(*names)))
+    errors = holdout_metrics(to_sales(long, prep.stats), ("left_out",))
+    settings = spark.createDataFrame(runs, "left_out string, best_lambda double, n_features int")
+    return settings.join(errors, "left_out", "left")
 
 
 def lasso_full_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -154,20 +229,19 @@ def lasso_raw_holdout(spark: SparkSession, data_dir: str, out_dir: str | None =
     wide = wide.dropna(subset=["y"]).withColumnRenamed("y", "weekly_sales").checkpoint(eager=True)
     train = wide.filter(F.col("role") == "train").drop("role")
     test = wide.filter(F.col("role") == "test")
-    lams = lambda_grid(ls.fit_moments(train, feats), 100, len(feats))
+    m = ls.fit_moments(train, feats)
+    lams = lambda_grid(m)
     folded = bt.calendar_folds(train)
     rows, best = ls.cross_validate(folded, feats, lams)
     lam = float(lams[best - 1])
-    b0, b = ls.fit(train, feats, lam)
-    if out_dir:
-        ls.coef_table(spark, feats, b0, b).write.mode("overwrite").parquet(f"{out_dir}/coefficients")
+    b0, b = ls.solve(m, lam)
+    out_dir = out_dir or scratch_path(spark, "lasso-raw")
+    ls.coef_table(spark, feats, b0, b).write.parquet(f"{out_dir}/coefficients")
+    (ls.predict(test, feats, b0, b).select("store", "date", "weekly_sales", "yhat")
+     .write.parquet(f"{out_dir}/scored"))
     d = F.col("weekly_sales") - F.col("yhat")
-    m = ls.predict(test, feats, b0, b).agg(F.count(F.lit(1)).alias("n_test"),
+    m = spark.read.parquet(f"{out_dir}/scored").agg(F.count(F.lit(1)).alias("n_test"),
                                            F.avg(d * d).alias("test_mse_scaled"))
     return m.select(F.lit("lasso_raw").alias("model"), F.lit(lam).alias("best_lambda"),
                     F.lit(int(sum(1 for v in b if v != 0.0))).cast("int").alias("n_features"),
                     "n_test", "test_mse_scaled")
-
-
-def lasso_scratch(spark: SparkSession, name: str) -> str:
-    return scratch_path(spark, name)

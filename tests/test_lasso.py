@@ -6,6 +6,9 @@ import pytest
 
 from panelcast.functions.lasso_solver import objective
 from panelcast.operators import lasso
+from panelcast.plans import lasso as jobs
+from panelcast.plans.ingest import feature_table
+from panelcast.plans.models import score_saved_lasso
 
 
 def _data(seed=7, n=400, p=6):
@@ -90,3 +93,48 @@ def test_path_starts_empty_and_grows(spark):
     assert np.all(np.diff(lams) < 0)
     assert np.all(b[0] == 0)
     assert np.count_nonzero(b[-1]) >= np.count_nonzero(b[len(b) // 2])
+
+
+def test_moments_per_fold_match_numpy(spark):
+    X, y = _data(n=60)
+    names = [f"x{j}" for j in range(X.shape[1])]
+    fold = np.arange(60) % 2 + 1
+    valid = np.arange(60) >= 40
+    rows = [(int(f), "valid" if v else "train", *map(float, x), float(t))
+            for f, v, x, t in zip(fold, valid, X, y)]
+    rows.append((1, "train", *[None] * len(names), 5.0))  # incomplete: left out
+    df = spark.createDataFrame(rows, f"fold int, role string, {', '.join(n + ' double' for n in names)}, "
+                                     "weekly_sales double").repartition(5)
+    sums = lasso.fold_sums(df, names)
+    assert set(sums) == {(f, r) for f in (1, 2) for r in ("train", "valid")}
+    for (f, role), got in sums.items():
+        here = (fold == f) & (valid == (role == "valid"))
+        centre = X[(fold == f) & ~valid].mean(0)
+        assert got["n"] == here.sum()
+        np.testing.assert_allclose(got["sxx"], (X[here] - centre).T @ (X[here] - centre), rtol=1e-9, atol=1e-9)
+    part = lasso.restrict(sums[(1, "train")], [0, 3])
+    np.testing.assert_allclose(part["sxx"], sums[(1, "train")]["sxx"][[0, 3]][:, [0, 3]])
+
+
+def test_ablation_and_reloaded_model_agree_with_the_holdout(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    f = feature_table(spark, data_dir)
+    holdout = jobs.lasso_holdout(spark, f, "full", "lasso_full", str(tmp_path / "model")).first()
+    rows = {r["left_out"]: r for r in jobs.feature_group_ablation(spark, data_dir).collect()}
+    assert set(rows) == {"none", *jobs.FEATURE_GROUPS}
+    assert {r["n_test"] for r in rows.values()} == {holdout["n_test"]}
+    assert np.isclose(rows["none"]["test_wape"], holdout["test_wape"], rtol=1e-6)
+    again = score_saved_lasso(spark, f, str(tmp_path / "model"), "full").select("store", "date", "weekly_sales", "yhat")
+    stored = spark.read.parquet(str(tmp_path / "model" / "scored"))
+    assert stored.count() == holdout["n_test"]
+    assert again.exceptAll(stored).isEmpty() and stored.exceptAll(again).isEmpty()
+
+
+def test_selected_features_enter_where_first_non_zero(spark, data_root):
+    rows = jobs.lasso_selected_features(spark, f"{data_root}/sf0.001").collect()
+    assert len(rows) == 24 * 100
+    assert not any(r["selected"] for r in rows if r["lambda_index"] == 1)
+    assert len({r["lambda_index"] for r in rows if r["is_best"]}) == 1
+    for name in {r["feature"] for r in rows}:
+        chosen = [r["lambda_index"] for r in rows if r["feature"] == name and r["coef"] != 0]
+        assert {r["entry_index"] for r in rows if r["feature"] == name} == {min(chosen, default=None)}

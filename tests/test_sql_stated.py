@@ -17,6 +17,7 @@ CASES = {
     "merge_store_weeks": (ingest.merge_store_weeks, pnl.LOAD_STORE_WEEKS_SQL),
     "reconcile_feed_batches": (ingest.reconcile_feed_batches, pnl.RECONCILE_FEED_BATCHES_SQL),
     "duplicate_keys": (ingest.duplicate_keys, pnl.DUPLICATE_KEYS_SQL),
+    "quarantine_store_weeks": (ingest.quarantine_store_weeks, pnl.FAULTY_ROWS_SQL),
     "gap_check": (ingest.gap_check, ex.GAP_CHECK_SQL),
     "panel_shape": (explore.panel_shape, ex.PANEL_SHAPE_SQL),
     "missing_counts": (explore.missing_counts, ex.MISSING_COUNTS_SQL),
