@@ -10,6 +10,8 @@ store's series is bounded and fits in one task even for the busiest store.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -137,6 +139,33 @@ def audit_leakage(pretrim: DataFrame, tol: float = 1e-8) -> DataFrame:
             .withColumn("passed", F.col("n_failed") == 0))
 
 
+def audit_late_data(history: DataFrame, typed: DataFrame) -> DataFrame:
+    """The lagged sales of every feature row beside what was known when its week came.
+
+    ``history`` holds the untrimmed feature rows and ``typed`` the dated feed rows.
+    Known is what the panel would hold from rows loaded before the feature row's
+    date.  A week serves as a lag of at most four later rows, so each feed row is
+    aggregated under those four dates, and the results move on with the same
+    window that made the lags.
+    """
+    w = series_window()
+    values = F.struct("weekly_sales", "holiday_code", "temperature", "fuel_price", "cpi", "unemployment")
+    loads = (typed.groupBy("store", "date", "loaded_at", "batch_id")
+             .agg(F.min(values).alias("low"), F.max(values).alias("high"))
+             # Rows of one load that disagree decide nothing, but hide what came before.
+             .withColumn("sales", F.when(F.col("low").eqNullSafe(F.col("high")), F.col("high.weekly_sales"))))
+    users = history.select("store", "date", *[F.lead("date", k).over(w).alias(f"user{k}") for k in LAGS])
+    load = F.struct("loaded_at", "batch_id", "sales")
+    known = (loads.join(users, ["store", "date"]).groupBy("store", "date")
+             .agg(*[F.max(F.when(F.col("loaded_at") < F.col(f"user{k}").cast("timestamp"), load))["sales"]
+                    .alias(f"known{k}") for k in LAGS]))
+    rows = history.join(known, ["store", "date"], "left").withColumns(
+        {f"lag{k}_known": F.lag(f"known{k}", k).over(w) for k in LAGS})
+    leaks = reduce(or_, [~F.col(f"lag{k}").eqNullSafe(F.col(f"lag{k}_known")) for k in LAGS])
+    return trim_history(rows).select("store", "date", *[c for k in LAGS for c in (f"lag{k}", f"lag{k}_known")],
+                                     leaks.alias("leaks"))
+
+
 def gap_check(panel: DataFrame, days: int = 7) -> DataFrame:
     """Per store: any step other than ``days`` days, first and last date, row count."""
     w = series_window()

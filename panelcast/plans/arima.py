@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import arima as ar
 from panelcast.operators import backtest as bt
 from panelcast.operators import design as dm
-from panelcast.plans.ingest import feature_table
-from panelcast.session import scratch_path
+from panelcast.operators.features import checked_history, trim_history
+from panelcast.plans.ingest import clean_panel, feature_table
+from panelcast.session import scratch_path, stored
+from panelcast.sources import tables
+
+SEASON_DAYS = 364
+ORDER = ["p", "d", "q", "seasonal_d"]
 
 
 def fold_rows(f: DataFrame, xreg: bool, k: int = 5, final_only: bool = False, folds_only: bool = False):
@@ -45,7 +52,8 @@ def fold_rows(f: DataFrame, xreg: bool, k: int = 5, final_only: bool = False, fo
 def _score(fits: DataFrame, stats: DataFrame, actual: DataFrame) -> DataFrame:
     """Every held-out row with its forecast; ``yhat`` is null where there is none."""
     fc = fits.filter(F.col("kind") == "forecast").select("fold", "store", "date", "yhat_scaled", "status")
-    back = bt.scaler_inverse(fc, stats, col="yhat_scaled", by=("fold", "store"), out="yhat")
+    back = bt.scaler_inverse(fc, stats, col="yhat_scaled", by=("fold", "store"), out="yhat",
+                             zero_for_constant=True)
     return (actual.join(back, ["fold", "store", "date"], "left")
             .select("fold", "store", "date", F.col("actual").alias("weekly_sales"), "yhat",
                     F.coalesce("status", F.lit("no forecast")).alias("status")))
@@ -129,3 +137,76 @@ def importance_from_coefficients(coefs: DataFrame) -> DataFrame:
     return (coefs.groupBy("feature").agg(F.avg(F.abs("beta")).alias("mean_abs_beta"),
                                          F.countDistinct("store").alias("n_stores"))
             .orderBy(F.col("mean_abs_beta").desc(), "feature"))
+
+
+def seasonal_naive_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Last year's sales of the same week as the forecast of every test week.
+
+    A week more than a year into the test window takes its forecast from two
+    years before, and so on, so no test week serves as one.  The scored rows are
+    written below ``out_dir`` (a new folder).
+    """
+    out_dir = out_dir or scratch_path(spark, "seasonal-naive")
+    history = checked_history(clean_panel(spark, data_dir))
+    test = bt.split_by_dates(trim_history(history)).filter(F.col("role") == "test")
+    first = F.lit(test.agg(F.min("date")).first()[0]).cast("date")
+    years = F.floor(F.datediff("date", first) / SEASON_DAYS).cast("int") + 1
+    rows = (test.filter(F.col("weekly_sales").isNotNull())
+            .select("store", "date", "weekly_sales", F.date_sub("date", years * SEASON_DAYS).alias("source")))
+    known = history.select("store", F.col("date").alias("source"), F.col("weekly_sales").alias("yhat"))
+    (rows.join(known, ["store", "source"], "left").select("store", "date", "weekly_sales", "yhat")
+     .write.parquet(f"{out_dir}/scored"))
+    return holdout_row(spark.read.parquet(f"{out_dir}/scored"), "seasonal_naive")
+
+
+def arima_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders chosen per store in every backtest fold (1 to 5) and in the final fit (fold 0)."""
+    f = feature_table(spark, data_dir)
+    parts = []
+    for final in (False, True):
+        rows, _, _ = fold_rows(f, xreg=False, final_only=final, folds_only=not final)
+        train = F.col("role") == "train"
+        series = (rows.groupBy("fold", "store").agg(F.count_if(train).alias("n_train"), F.count_if(~train).alias("n"))
+                  .filter("n_train > 0 and n > 0").drop("n"))
+        orders = ar.fit_groups(rows, [], stepwise=final).filter(F.col("kind") == "model").select("fold", "store", *ORDER)
+        parts.append(series.join(orders, ["fold", "store"], "left"))
+    fits = stored(parts[0].unionByName(parts[1]), "orders")
+    last = fits.filter("fold = 0 and p is not null").select("store", F.struct(*ORDER).alias("final"))
+    same = F.when(F.col("p").isNotNull() & F.col("final").isNotNull(), F.struct(*ORDER) == F.col("final"))
+    return fits.join(last, "store", "left").select("store", "fold", "n_train", *ORDER, same.alias("same_as_final"))
+
+
+def forecast_next_weeks(spark: SparkSession, data_dir: str, weeks: int = 12, out_dir: str | None = None) -> DataFrame:
+    """Forecast the next weeks of every store from all its sales.
+
+    The forecasts and the run's entry are written below ``out_dir`` (a new folder)
+    in the form of the tables ``model_forecasts`` and ``model_runs``.  A series too
+    short or too even for a model is continued at its mean.
+    """
+    out_dir = out_dir or scratch_path(spark, "next-weeks")
+    started = time.monotonic()
+    sales = stored(clean_panel(spark, data_dir).filter(F.col("weekly_sales").isNotNull())
+                   .select("store", "date", "weekly_sales"), "sales")
+    stats = bt.scaler_fit(sales, ["weekly_sales"])
+    ahead = (sales.groupBy("store").agg(F.max("date").alias("origin"))
+             .select("store", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("horizon"), "origin")
+             .select("store", F.date_add("origin", F.col("horizon") * 7).alias("date"), "horizon"))
+    train = bt.scaler_transform(sales, stats, ["weekly_sales"], zero_for_constant=True)
+    rows = (train.withColumn("role", F.lit("train"))
+            .unionByName(ahead.select("store", "date", F.lit(None).cast("double").alias("weekly_sales"),
+                                      F.lit("valid").alias("role"))).withColumn("fold", F.lit(0)))
+    fits = ar.fit_groups(rows, [], stepwise=True).filter(F.col("kind") == "forecast")
+    scaled = ahead.join(fits.select("store", "date", "yhat_scaled"), ["store", "date"], "left").fillna(0.0, ["yhat_scaled"])
+    yhat = bt.scaler_inverse(scaled, stats, col="yhat_scaled", out="yhat", zero_for_constant=True)
+
+    known = tables.read_table(spark, data_dir, "model_runs").select("run_id").unionByName(
+        tables.read_table(spark, data_dir, "model_forecasts").select("run_id"))
+    run_id = F.lit((known.agg(F.max("run_id")).first()[0] or 0) + 1).cast("long").alias("run_id")
+    (yhat.select(run_id, "store", F.col("date").alias("target_date"), "horizon", "yhat",
+                 F.current_timestamp().alias("issued_at")).write.parquet(f"{out_dir}/model_forecasts"))
+    (spark.range(1).select(run_id, F.lit("ARIMA").alias("model"), F.lit("sales").alias("feature_set"),
+                           F.lit(None).cast("int").alias("n_features"),
+                           F.lit(time.monotonic() - started).alias("train_seconds"),
+                           F.current_timestamp().alias("trained_at"), F.lit(f"weeks={weeks}").alias("params"))
+     .write.parquet(f"{out_dir}/model_runs"))
+    return spark.read.parquet(f"{out_dir}/model_forecasts").select("store", "target_date", "horizon", "yhat")

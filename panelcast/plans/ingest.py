@@ -97,6 +97,12 @@ def audit_leakage(spark: SparkSession, data_dir: str, tol: float = 1e-8) -> Data
     return feat.audit_leakage(pretrim_features(spark, data_dir), tol)
 
 
+def audit_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows whose lagged sales were unknown or different when their week came."""
+    typed = pnl.typed_rows(tables.read_store_weeks(spark, data_dir)).filter(F.col("date").isNotNull())
+    return feat.audit_late_data(feat.checked_history(clean_panel(spark, data_dir)), typed)
+
+
 def gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.gap_check(clean_panel(spark, data_dir))
 
