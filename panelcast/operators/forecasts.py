@@ -3,7 +3,7 @@
 Forecasts are redelivered and superseded, so every report starts from
 :func:`latest_forecasts`, one row per (run_id, store, target_date, horizon)
 chosen by a single aggregation with map-side combining.  Error sums are taken
-in exact decimal arithmetic on dollars and cents, so a WAPE does not depend on
+in exact decimal arithmetic, so a WAPE does not depend on
 how partitions were combined.  The run registry is a fixed, ten-row table, so
 joining it is a broadcast.
 """
@@ -18,7 +18,8 @@ from panelcast.sources.tables import nan_to_null
 
 MODEL_LABELS = ["Lasso", "GBM", "ARIMA", "ARIMAX"]
 DISPLAY_HORIZONS = [1, 4, 8, 12]
-CENTS = T.DecimalType(18, 2)
+# Wide enough for forecasts finer than a cent.
+AMOUNT = T.DecimalType(18, 4)
 FORECAST_KEY = ["run_id", "store", "target_date", "horizon"]
 
 
@@ -52,11 +53,11 @@ def join_actuals(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
 
 
 def _abs_err() -> Column:
-    return F.abs(F.col("weekly_sales").cast(CENTS) - F.col("yhat").cast(CENTS))
+    return F.abs(F.col("weekly_sales").cast(AMOUNT) - F.col("yhat").cast(AMOUNT))
 
 
 def _abs_act() -> Column:
-    return F.abs(F.col("weekly_sales").cast(CENTS))
+    return F.abs(F.col("weekly_sales").cast(AMOUNT))
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -95,7 +96,7 @@ def wape(joined: DataFrame, by=("run_id",)) -> DataFrame:
 
 def mse(joined: DataFrame, by=("run_id",)) -> DataFrame:
     both = joined.filter(F.col("weekly_sales").isNotNull() & F.col("yhat").isNotNull())
-    d = F.col("weekly_sales").cast(CENTS) - F.col("yhat").cast(CENTS)
+    d = F.col("weekly_sales").cast(AMOUNT) - F.col("yhat").cast(AMOUNT)
     return (both.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.sum(d * d).alias("sse"))
             .select(*by, "n", _ratio(F.col("sse"), F.col("n")).alias("mse")))
 

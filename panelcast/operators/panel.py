@@ -50,19 +50,20 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     ``holiday_code`` is the label as 0/1/null, used to compare versions.
     """
     df = clean_names(raw)
-    code = F.when(F.col("holiday_code").isin(0, 1), F.col("holiday_code"))
-    return df.select(
-        F.col("store"),
-        F.col("date_text"),
-        parse_day_month_year(F.col("date_text")).alias("date"),
-        nan_to_null("weekly_sales").alias("weekly_sales"),
-        code.alias("holiday_code"),
-        nan_to_null("temperature").alias("temperature"),
-        nan_to_null("fuel_price").alias("fuel_price"),
-        nan_to_null("cpi").alias("cpi"),
-        nan_to_null("unemployment").alias("unemployment"),
-        F.col("batch_id"), F.col("loaded_at"), F.col("source_file"),
-    )
+    return df.select("store", "date_text", *_typed_values(), "batch_id", "loaded_at", "source_file")
+
+
+def _typed_values() -> list[Column]:
+    return [parse_day_month_year(F.col("date_text")).alias("date"),
+            nan_to_null("weekly_sales").alias("weekly_sales"),
+            F.when(F.col("holiday_code").isin(0, 1), F.col("holiday_code")).alias("holiday_code"),
+            *[nan_to_null(c).alias(c) for c in MEASURES[1:]]]
+
+
+def panel_values(raw: DataFrame) -> DataFrame:
+    """The panel's columns of every raw row, whether or not its date parses."""
+    typed = clean_names(raw).select("store", *_typed_values())
+    return typed.withColumn("holiday_flag", holiday_label(F.col("holiday_code"))).select(*PANEL_COLUMNS)
 
 
 _NUMERIC_VALUES = ["weekly_sales", "holiday_code", "temperature", "fuel_price", "cpi", "unemployment"]

@@ -29,6 +29,17 @@ def load_store_weeks(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return panel_table.read_panel(spark, table)
 
 
+def read_sales_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Read raw weekly CSV files into typed panel columns, one row per line.
+
+    Lines with a value that does not fit its column are reported below
+    ``out_dir`` (a new folder); the value itself becomes null.
+    """
+    text = tables.read_sales_text(spark, path)
+    tables.misfit_lines(text).write.parquet(f"{out_dir or scratch_path(spark, 'csv')}/misfit_lines")
+    return pnl.panel_values(tables.as_sales(text))
+
+
 def merge_store_weeks(spark: SparkSession, data_dir: str, cutoff: str = "2012-06-01 00:00:00",
                       work_dir: str | None = None) -> DataFrame:
     """Store P as of load time ``cutoff``, then upsert the rows loaded after it.

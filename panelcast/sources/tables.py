@@ -6,6 +6,9 @@ column pruning and filter pushdown reach the files.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +27,9 @@ STORE_WEEKS_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
 ])
 
+# The columns of the raw files, before delivery adds its own.
+SALES_SCHEMA = T.StructType(STORE_WEEKS_SCHEMA.fields[:8])
+
 FEED_BATCHES_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("source_file", T.StringType()),
@@ -117,10 +123,29 @@ def read_store_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "store_weeks")
 
 
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw weekly panel delivered as CSV with a header; 'NA' is null."""
-    eight = T.StructType(STORE_WEEKS_SCHEMA.fields[:8])
-    return spark.read.schema(eight).csv(path, header=True, nullValue="NA")
+def read_sales_text(spark: SparkSession, path: str) -> DataFrame:
+    """The eight columns of raw weekly CSV files as trimmed text, found by their header names.
+
+    Empty text and 'NA' are null.  Raises when a column is missing; files whose
+    header differs from the first one's fail when they are read.
+    """
+    lines = spark.read.csv(path, header=True, enforceSchema=False)
+    missing = [c for c in SALES_SCHEMA.fieldNames() if c not in lines.columns]
+    if missing:
+        raise ValueError(f"columns missing in {path}: {missing}")
+    text = {c: F.regexp_replace(c, r"^\s+|\s+$", "") for c in SALES_SCHEMA.fieldNames()}
+    return lines.select(*[F.when(~t.isin("", "NA"), t).alias(c) for c, t in text.items()])
+
+
+def as_sales(text: DataFrame) -> DataFrame:
+    """Typed columns of :func:`read_sales_text`; a value that does not fit its column is null."""
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SALES_SCHEMA])
+
+
+def misfit_lines(text: DataFrame) -> DataFrame:
+    """The lines holding a value that does not fit its column."""
+    misfit = [F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull() for f in SALES_SCHEMA]
+    return text.filter(reduce(or_, misfit))
 
 
 def write_features_table(df: DataFrame, path: str) -> None:
