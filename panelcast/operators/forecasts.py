@@ -3,9 +3,9 @@
 Forecasts are redelivered and superseded, so every report starts from
 :func:`latest_forecasts`, one row per (run_id, store, target_date, horizon)
 chosen by a single aggregation with map-side combining.  Error sums are taken
-in exact decimal arithmetic, so a WAPE does not depend on
-how partitions were combined.  The run registry is a fixed, ten-row table, so
-joining it is a broadcast.
+in exact decimal arithmetic, so a WAPE does not depend on how partitions were
+combined.  The run registry is a fixed, ten-row table, so joining it is a
+broadcast.
 """
 
 from __future__ import annotations
@@ -357,20 +357,6 @@ SELECT e.store, e.run_id, runs.model, CAST(e.horizon AS INTEGER) AS horizon, 'WA
        runs.n_features, runs.train_time
 FROM e JOIN runs ON e.run_id = runs.run_id""")
 
-ARIMAX_IMPORTANCE_SQL = """
-SELECT feature, avg(abs(weight)) AS mean_abs_beta, count(DISTINCT store) AS n_stores
-FROM (SELECT DISTINCT * FROM feature_weights)
-WHERE run_id = 1009 AND store IS NOT NULL AND weight IS NOT NULL
-GROUP BY feature ORDER BY mean_abs_beta DESC, feature"""
-
-COMBINE_IMPORTANCE_SQL = """
-WITH w AS (SELECT DISTINCT * FROM feature_weights WHERE store IS NULL)
-SELECT 'Lasso' AS model, feature, weight AS coefficient, CAST(NULL AS DOUBLE) AS importance
-FROM w WHERE run_id = 1003 AND feature <> '(Intercept)'
-UNION ALL
-SELECT 'GBM', feature, CAST(NULL AS DOUBLE), weight / (SELECT sum(weight) FROM w WHERE run_id = 1004)
-FROM w WHERE run_id = 1004"""
-
 STACK_RESULTS_SQL = _over_actuals("""
 SELECT store, date, 'actual' AS series, CAST(NULL AS BIGINT) AS run_id, CAST(NULL AS INTEGER) AS horizon,
        weekly_sales AS value FROM p

@@ -59,3 +59,12 @@ def read_conflicts(spark: SparkSession, table: str) -> DataFrame:
 def read_rejected(spark: SparkSession, table: str) -> DataFrame:
     """Distinct feed rows whose date does not parse."""
     return spark.read.parquet(f"{table}/rejected").distinct()
+
+
+def compact(spark: SparkSession, table: str, new_table: str) -> None:
+    """Write the table's newest decisions to ``new_table``, which can then take its place.
+
+    Later deliveries may go to the new table; the old one stays as it is.
+    """
+    append_weeks(read_weeks(spark, table), new_table)
+    append_rejected(read_rejected(spark, table), new_table)

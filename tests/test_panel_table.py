@@ -34,6 +34,10 @@ def test_store_whose_only_week_turns_conflicting_leaves_the_panel(spark, tmp_pat
         assert sales(panel_table.read_panel(spark, table)) == [(2, 6, 20.0)]
         assert [r["store"] for r in panel_table.read_conflicts(spark, table).collect()] == [1]
         assert [r["date_text"] for r in panel_table.read_rejected(spark, table).collect()] == ["no date"]
+    compacted = str(tmp_path / "compacted")
+    panel_table.compact(spark, table, compacted)
+    assert spark.read.parquet(f"{compacted}/weeks").count() == 2
+    table = compacted
     # A later correction settles the conflict; an older row does not come back.
     panel_table.append_feed(feed_rows(spark, [(1, "6/1/2012", 13.0, 3, 9), (2, "6/1/2012", 5.0, 0, 5)]), table)
     assert sales(panel_table.read_panel(spark, table)) == [(1, 6, 13.0), (2, 6, 20.0)]
