@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.functions.ranking import with_global_position
+from panelcast.session import stored
 from panelcast.sources.tables import nan_to_null
 
 MODEL_LABELS = ["Lasso", "GBM", "ARIMA", "ARIMAX"]
@@ -117,6 +119,61 @@ def forecast_band(joined: DataFrame) -> DataFrame:
         F.when(ok, F.lit(1.05) * F.greatest("weekly_sales", "yhat")).alias("upper"))
 
 
+def known_error_range(joined: DataFrame, forecasts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The middle 80% of the error ratios known when each run was issued.
+
+    A ratio is actual / forecast.  For a run and horizon they come from other
+    runs of the same model and feature set, and only from weeks before the day
+    (UTC) of the run's first issue, so later actuals never change a range.
+    Returns ``run_id``, ``horizon``, ``n_errors`` and the ratios ``low`` and
+    ``high`` at positions ceil(n/10) and ceil(9n/10) of the sorted ratios.
+
+    The ratios are sorted once over the cluster, as one run and horizon can
+    have more of them than a task holds.
+    """
+    issued = forecasts.groupBy("run_id").agg(F.min("issued_at").alias("at"))
+    kind = F.lower(F.regexp_replace("model", r"^\s+|\s+$", "")).alias("kind")
+    registry = stored(runs.join(issued, "run_id").select(
+        "run_id", kind, "feature_set",
+        F.date_from_unix_date(F.floor(F.unix_seconds("at") / 86400).cast("int")).alias("first_day")), "runs")
+    ratios = (joined.filter(F.col("yhat") > 0)
+              .select("run_id", "horizon", "target_date", (F.col("weekly_sales") / F.col("yhat")).alias("ratio"))
+              .filter(F.abs("ratio") < float("inf")))
+    source = registry.select("run_id", "kind", "feature_set")
+    later = registry.withColumnRenamed("run_id", "for_run")
+    errors = (ratios.join(source.join(later, ["kind", "feature_set"]).filter("run_id != for_run"), "run_id")
+              .filter("target_date < first_day").select(F.col("for_run").alias("run_id"), "horizon", "ratio"))
+    placed = with_global_position(errors, ["run_id", "horizon", "ratio"])
+    groups = stored(placed.groupBy("run_id", "horizon").agg(F.count(F.lit(1)).alias("n_errors"),
+                                                            F.min("position").alias("first")), "error-groups")
+    rank = F.col("position") - F.col("first") + 1
+    low, high = (rank == F.ceil(F.col("n_errors") * k / 10) for k in (1, 9))
+    return (placed.join(groups, ["run_id", "horizon"]).filter(low | high)
+            .groupBy("run_id", "horizon", "n_errors")
+            .agg(F.min(F.when(low, F.col("ratio"))).alias("low"), F.min(F.when(high, F.col("ratio"))).alias("high")))
+
+
+def forecast_intervals(joined: DataFrame, forecasts: DataFrame, runs: DataFrame) -> DataFrame:
+    """80% prediction intervals of registered runs' forecasts, and whether they held.
+
+    A forecast that is missing or not above 0, or that no known errors stand
+    behind, has no interval.
+    """
+    rows = joined.join(runs.select("run_id"), "run_id", "left_semi")
+    bound = F.when(F.col("yhat") > 0, F.col("yhat"))
+    return (rows.join(known_error_range(rows, forecasts, runs), ["run_id", "horizon"], "left")
+            .select(*FORECAST_KEY, "yhat", "weekly_sales",
+                    F.coalesce("n_errors", F.lit(0)).cast("long").alias("n_errors"),
+                    (bound * F.col("low")).alias("lower"), (bound * F.col("high")).alias("upper"))
+            .withColumn("covered", F.col("weekly_sales").between(F.col("lower"), F.col("upper"))))
+
+
+def interval_coverage(intervals: DataFrame) -> DataFrame:
+    """Share of actual sales inside their interval, per run and horizon."""
+    return (intervals.filter(F.col("covered").isNotNull()).groupBy("run_id", "horizon")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("covered").cast("int")).alias("share_covered")))
+
+
 def forecast_grid(joined: DataFrame, runs: DataFrame, panel: DataFrame) -> DataFrame:
     """Band rows of registered runs for each display horizon H in 1, 4, 8, 12 with horizon <= H."""
     band = forecast_band(joined).join(registered_runs(runs).select("run_id", "model"), "run_id")
@@ -335,6 +392,21 @@ FROM j"""
 
 FORECAST_BAND_SQL = _over_actuals(_BAND)
 
+FORECAST_INTERVALS_SQL = _over_actuals(r""", reg AS (
+SELECT run_id, lower(regexp_replace(model, '^\s+|\s+$', '', 'g')) AS kind, feature_set,
+       (SELECT CAST(min(issued_at) AT TIME ZONE 'UTC' AS DATE) FROM model_forecasts f WHERE f.run_id = m.run_id) AS first_day
+FROM model_runs m),
+known AS (SELECT r.run_id, j.horizon, list_sort(list(j.weekly_sales / j.yhat)) AS c
+          FROM reg r JOIN reg o ON o.kind = r.kind AND o.feature_set = r.feature_set AND o.run_id <> r.run_id
+          JOIN j ON j.run_id = o.run_id AND j.target_date < r.first_day
+          WHERE j.yhat > 0 AND isfinite(j.weekly_sales / j.yhat) GROUP BY ALL),
+b AS (SELECT j.*, coalesce(len(c), 0) AS n_errors,
+             CASE WHEN yhat > 0 THEN yhat * c[(len(c) + 9) // 10] END AS lower,
+             CASE WHEN yhat > 0 THEN yhat * c[(9 * len(c) + 9) // 10] END AS upper
+      FROM j JOIN reg USING (run_id) LEFT JOIN known USING (run_id, horizon))
+SELECT run_id, store, target_date, horizon, yhat, weekly_sales, n_errors, lower, upper,
+       weekly_sales BETWEEN lower AND upper AS covered FROM b""")
+
 FORECAST_GRID_SQL = _over_actuals(f""", b AS ({_BAND}), h AS (SELECT unnest([1, 4, 8, 12]) AS display_horizon)
 SELECT b.run_id, runs.model, b.store, b.target_date, h.display_horizon, b.weekly_sales,
        CASE p.holiday_flag WHEN 'Holiday' THEN true WHEN 'Non-Holiday' THEN false END AS is_holiday,

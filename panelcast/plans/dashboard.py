@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.operators import forecasts as fc
 from panelcast.operators import design as dm
 from panelcast.plans.ingest import clean_panel, feature_table
-from panelcast.session import scratch_path
+from panelcast.session import scratch_path, stored
 from panelcast.sources import tables
 
 
@@ -36,6 +36,21 @@ def forecast_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.forecast_band(_joined(spark, data_dir))
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """80% prediction intervals of every forecast, from errors known when it was issued.
+
+    The intervals and the share of them that held, per run and horizon, are
+    written below ``out_dir`` (a new folder).
+    """
+    out_dir = out_dir or scratch_path(spark, "intervals")
+    rows = fc.forecast_intervals(stored(_joined(spark, data_dir), "actuals"),
+                                 tables.read_table(spark, data_dir, "model_forecasts"), _runs(spark, data_dir))
+    rows.write.parquet(f"{out_dir}/intervals")
+    written = spark.read.parquet(f"{out_dir}/intervals")
+    fc.interval_coverage(written).write.parquet(f"{out_dir}/coverage")
+    return written
+
+
 def _runs(spark, data_dir):
     return tables.read_table(spark, data_dir, "model_runs")
 

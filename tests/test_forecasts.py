@@ -43,3 +43,28 @@ def test_wape_pools_stores_and_counts_missing(spark):
     assert math.isclose(r["wape_skip"], num / den, rel_tol=1e-12)
     m = fc.mse(joined).first()
     assert m["n"] == 3 and math.isclose(m["mse"], (20 ** 2 + 10 ** 2 + 10 ** 2) / 3, rel_tol=1e-12)
+
+
+def test_intervals_rest_on_errors_known_at_the_first_issue(spark):
+    week = [dt.date(2012, 1, 6) + dt.timedelta(days=7 * i) for i in range(12)]
+    old, new = dt.datetime(2012, 1, 1), dt.datetime(2012, 3, 9, 23, 30)
+    forecasts = spark.createDataFrame(
+        [(1, 1, d, 1, 100.0, old) for d in week] + [(2, 1, week[11], 1, 200.0, new), (3, 1, week[11], 1, 200.0, new)],
+        "run_id long, store long, target_date date, horizon int, yhat double, issued_at timestamp")
+    runs = spark.createDataFrame([(1, "Lasso ", "full"), (2, "LASSO", "full"), (3, "Lasso", "raw")],
+                                 "run_id long, model string, feature_set string")
+
+    def intervals(sales):
+        panel = spark.createDataFrame([(1, d, s) for d, s in zip(week, sales)],
+                                      "store long, date date, weekly_sales double")
+        return fc.forecast_intervals(fc.join_actuals(forecasts, panel), forecasts, runs)
+
+    got = intervals([100.0 + i for i in range(12)])
+    rows = {r["run_id"]: r for r in got.filter("run_id > 1").collect()}
+    # Nine weeks lie before 9 March; positions 1 and 9 of their ratios are 1.00 and 1.08.
+    assert rows[2]["n_errors"] == 9 and not rows[2]["covered"]
+    assert math.isclose(rows[2]["lower"], 200.0) and math.isclose(rows[2]["upper"], 216.0)
+    assert rows[3]["n_errors"] == 0 and rows[3]["lower"] is None and rows[3]["covered"] is None
+    later = {r["run_id"]: r for r in intervals([100.0 + i for i in range(9)] + [1.0, 2.0, 210.0]).collect()}
+    assert (later[2]["lower"], later[2]["upper"], later[2]["covered"]) == (rows[2]["lower"], rows[2]["upper"], True)
+    assert [tuple(r) for r in fc.interval_coverage(got).collect()] == [(2, 1, 1, 0.0)]

@@ -43,6 +43,7 @@ CASES = {
     "forecast_accuracy_by_horizon": (dashboard.forecast_accuracy_by_horizon,
                                      fc.FORECAST_ACCURACY_BY_HORIZON_SQL),
     "forecast_band": (dashboard.forecast_band, fc.FORECAST_BAND_SQL),
+    "forecast_intervals": (dashboard.forecast_intervals, fc.FORECAST_INTERVALS_SQL),
     "forecast_grid": (dashboard.forecast_grid, fc.FORECAST_GRID_SQL),
     "performance_grid": (dashboard.performance_grid, fc.PERFORMANCE_GRID_SQL),
     "stack_results": (dashboard.stack_results, fc.STACK_RESULTS_SQL),
