@@ -75,3 +75,28 @@ def test_unseen_store_scales_to_null(spark):
     stats = bt.scaler_fit(train.filter("store != 2"), ["weekly_sales"])
     got = bt.scaler_transform(train, stats, ["weekly_sales"]).filter("store = 2").collect()
     assert got and all(r["weekly_sales"] is None for r in got)
+
+
+def test_calendar_folds_count_back_from_the_last_date(spark):
+    first = dt.date(2010, 4, 2)
+    weeks = [first + dt.timedelta(days=7 * i) for i in range(108)]  # to 2012-04-20
+    train = spark.createDataFrame([(1, d) for d in weeks], "store int, date date")
+    got = {r["fold"]: r for r in bt.fold_ranges(bt.calendar_folds(train)).collect()}
+    cuts = [dt.date(2012, 4, 20), dt.date(2012, 1, 20), dt.date(2011, 10, 20), dt.date(2011, 7, 20), dt.date(2011, 4, 20)]
+    assert sorted(got) == [1, 2, 3, 4]
+    for k, (end, cut) in enumerate(zip(cuts, cuts[1:]), 1):
+        before, after = [d for d in weeks if d <= cut], [d for d in weeks if cut < d <= end]
+        assert tuple(got[k]) == (k, first, before[-1], after[0], after[-1])
+    assert bt.calendar_folds(train.filter("date < '2011-03-01'")).count() == 0
+
+
+def test_each_fold_is_scaled_by_its_own_training_rows(spark):
+    folded = bt.expanding_folds(_train(spark), 2)
+    got = bt.scale_folds(folded, ["weekly_sales"], raw_target=True).toPandas()
+    pdf = folded.toPandas()
+    for (fold, store), rows in pdf.groupby(["fold", "store"]):
+        train = rows[rows.role == "train"].weekly_sales
+        mine = got[(got.fold == fold) & (got.store == store)].set_index("date").weekly_sales
+        for r in rows.itertuples():
+            want = (r.weekly_sales - train.mean()) / train.std(ddof=1) if r.role == "train" else r.weekly_sales
+            assert math.isclose(mine[r.date], want, abs_tol=1e-9) or (math.isnan(want) and math.isnan(mine[r.date]))

@@ -1,6 +1,7 @@
 """Exploration summaries without a SQL statement, against pandas and NumPy
 computations over the same clean panel (small tables and the odd copy)."""
 
+import datetime as dt
 import math
 import os
 
@@ -79,3 +80,25 @@ def test_profile_and_shape_cover_every_row(panels):
     shape = ex.panel_shape(panel).first()
     assert shape[0] == len(pdf)
     assert ex.profile_columns(panel).count() > 0
+
+
+def test_first_and_last_bins_are_centred_on_the_range(spark):
+    values = [0.0, 0.49, 0.51, 14.0, 28.6, 29.0, None]
+    panel = spark.createDataFrame([(1, dt.date(2012, 1, 6), v) for v in values], "store int, date date, weekly_sales double")
+    got = {r["bin"]: (r["bin_center"], r["n"]) for r in ex.histograms(panel, ["weekly_sales"]).collect()}
+    assert got == {0: (0.0, 2), 1: (1.0, 1), 14: (14.0, 1), 29: (29.0, 2)}
+
+
+def test_store_history_is_cut_by_the_whole_panel(spark):
+    week = [dt.date(2012, 1, 6) + dt.timedelta(days=7 * i) for i in range(12)]
+    panel = spark.createDataFrame([(1, d, 1.0) for d in week[:10]] + [(2, week[11], 1.0)],
+                                  "store int, date date, weekly_sales double")
+    got = {r["date"]: r["data_set"] for r in ex.store_history(panel, 1, "2012-01-13", "2012-03-02", days=28).collect()}
+    assert got == {d: "Train" if d <= week[7] else "Test" for d in week[1:9]}
+
+
+def test_approximate_quantiles_are_close(spark):
+    panel = spark.range(4000).selectExpr("int(id % 2) store", "double(id) weekly_sales")
+    for r in ex.approx_sales_quantiles(panel).collect():
+        assert r["n"] == 2000 and [r[f"p{p:02d}"] for p in (5, 25, 50, 75, 95)] == pytest.approx(
+            [200, 1000, 2000, 3000, 3800], abs=4)

@@ -104,3 +104,13 @@ def test_gap_check_flags_missing_week(spark):
     holed = sdf.filter("not (store = 2 and date = date'2011-02-04')")
     got = {r["store"]: r["has_gap"] for r in feats.gap_check(holed).collect()}
     assert got == {1: False, 2: True, 3: False}
+
+
+def test_warmup_audit_sees_early_history(spark):
+    panel, _ = _panel(spark)
+    history = feats.history_features(panel, with_lag3=True)
+    got = {r["store"]: (r["n_checked"], r["has_early_history"]) for r in feats.audit_warmup(history, n=1).collect()}
+    assert got == {1: (1, False), 2: (1, False), 3: (1, False)}
+    assert {r["store"]: r["n_checked"] for r in feats.audit_warmup(history).collect()} == {1: 10, 2: 10, 3: 3}
+    head = feats.head_per_store(history, 2).select("store", "date").collect()
+    assert sorted(map(tuple, head)) == [(s, dt.date(2011, 1, 7) + dt.timedelta(days=7 * i)) for s in (1, 2, 3) for i in (0, 1)]
