@@ -9,7 +9,8 @@ by the calendar.  Order selection follows Hyndman and Khandakar (2008):
 * regular differencing by repeated KPSS level-stationarity tests at 5%
   (at most twice);
 * ARMA orders by AICc, either exhaustively up to a total order or by the
-  stepwise neighbourhood search from (2,d,2), (0,d,0), (1,d,0), (0,d,1);
+  stepwise neighbourhood search from (2,d,2), (0,d,0), (1,d,0), (0,d,1),
+  which limits p and q but not their sum;
 * a constant (mean or drift) when d + D <= 1; fits with AR or MA roots near
   the unit circle are rejected.
 
@@ -234,7 +235,10 @@ def _difference_all(y, d, D, m):
 def auto_arima(y: np.ndarray, X: np.ndarray | None = None, m: int = 52, max_p: int = 2,
                max_q: int = 2, max_order: int = 5, stepwise: bool = True,
                seasonal: bool = True) -> Model:
-    """Choose differencing and ARMA orders by the rules above and fit by CSS."""
+    """Choose differencing and ARMA orders by the rules above and fit by CSS.
+
+    ``max_order`` limits p + q in the exhaustive search only.
+    """
     if not np.all(np.isfinite(y)) or (X is not None and not np.all(np.isfinite(X))):
         raise ValueError("series or regressors hold missing values")
     if len(y) < 3:
@@ -288,7 +292,7 @@ def auto_arima(y: np.ndarray, X: np.ndarray | None = None, m: int = 52, max_p: i
             p0, q0 = best
             for dp, dq in ((1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (-1, -1), (1, -1), (-1, 1)):
                 p, q = p0 + dp, q0 + dq
-                if 0 <= p <= max_p and 0 <= q <= max_q and p + q <= max_order:
+                if 0 <= p <= max_p and 0 <= q <= max_q:
                     if score(get(p, q)) < score(get(*best)):
                         best, moved = (p, q), True
     else:
