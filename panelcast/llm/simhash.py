@@ -147,14 +147,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bigint) and ``component_id``, the smallest id that links of up to
     ``radius`` bits lead to, its own included.  Null texts count as empty.
     """
+    return _grouped(docs, id_col, text_col, shingle, radius).drop("text_hash")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, radius: int) -> DataFrame:
+    """``near_duplicates`` with ``text_hash``, which tells apart texts that share an id."""
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(rows: dict[str, list]) -> dict[str, list]:
         values = np.array([simhash(t, shingle) for t in rows["raw"]], np.uint64)
-        return {"id": rows["id"], "fingerprint": values.view(np.int64)}
+        return {"id": rows["id"], "text_hash": rows["text_hash"], "fingerprint": values.view(np.int64)}
 
-    prints = stored(map_rows(docs.select(F.col(id_col).alias("id"), whole(text_col).cast("binary").alias("raw")),
-                             run, f"id {kind}, fingerprint bigint"), "simhash")
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(whole(text_col)).alias("text_hash"),
+                        whole(text_col).cast("binary").alias("raw"))
+    prints = stored(map_rows(texts, run, f"id {kind}, text_hash bigint, fingerprint bigint"), "simhash")
     nodes = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "simhash-nodes")
     linked = components(near_links(nodes, radius))
     nodes = (nodes.join(linked, F.col("fingerprint") == F.col("node"), "left")
@@ -163,19 +169,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = stored(nodes.join(groups, "component").select(F.col("fingerprint").alias("value"), "component_id"),
                    "simhash-groups")
     return (prints.join(nodes, F.col("fingerprint") == F.col("value"))
-            .select(F.col("id").alias(id_col), "fingerprint", "component_id"))
+            .select(F.col("id").alias(id_col), "fingerprint", "component_id", "text_hash"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                          radius: int = 3) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, all columns unchanged.
 
-    Rows that share the id that stays all stay; rows without an id stay.
+    Rows of a group that share the id that stays all stay; rows without an id
+    stay.  Different texts with the same id are judged each on its own.
     """
-    dropped = fresh_name(docs, "dropped_id")
-    others = (near_duplicates(docs, id_col, text_col, shingle, radius)
-              .where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(dropped)))
-    return docs.join(others, docs[id_col] == others[dropped], "left_anti")
+    dropped, content = fresh_name(docs, "dropped_id"), fresh_name(docs, "dropped_text")
+    others = (_grouped(docs, id_col, text_col, shingle, radius).where(F.col(id_col) != F.col("component_id"))
+              .select(F.col(id_col).alias(dropped), F.col("text_hash").alias(content)))
+    return docs.join(others, (docs[id_col] == others[dropped])
+                     & (F.xxhash64(whole(docs[text_col])) == others[content]), "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

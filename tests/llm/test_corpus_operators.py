@@ -157,6 +157,13 @@ def test_simhash_groups_match_all_pairs(docs, empty, spark):
     assert simhash.drop_near_duplicates(docs).columns == docs.columns and simhash.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_go_by_id_and_text(spark):
+    # Made-up texts: of the two that share id 5, only one is nearly a copy of the first.
+    rows = [(1, PROSE * 40), (5, PROSE * 40 + "End."), (5, "nothing else is like this text"), (6, None), (7, "")]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {tuple(r) for r in simhash.drop_near_duplicates(frame).collect()} == {rows[0], rows[2], rows[3]}
+
+
 def test_near_links_find_every_pair_in_crowded_rooms(spark):
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 1 << 63, 30, dtype=np.uint64)
