@@ -118,6 +118,20 @@ def locate(hashes: np.ndarray, bits: list[bytes], places: bytes) -> np.ndarray:
     return found
 
 
+def locate_all(keys: list, bits: list[bytes], places: bytes) -> list[tuple]:
+    """Each key with the place of each of its documents in the shard; ``keys`` are distinct."""
+    out, first, step = [], 0, 1
+    while keys:
+        hashes = np.array([key_hash(k, n) for k in keys for n in range(first, first + step)], np.uint64)
+        found = locate(hashes, bits, places).reshape(len(keys), step)
+        # Repeats are numbered without gaps, so a key's documents end at the first unknown number.
+        known = np.cumprod(found["size"] > 0, axis=1).sum(1)
+        out += [(k, p) for k, row, n in zip(keys, found, known) for p in row[:n]]
+        keys = [k for k, n in zip(keys, known) if n == step]
+        first, step = first + step, 2 * step
+    return out
+
+
 class LibraryEncoder:
     """Encodes many words in one call of the tokenizers library.
 
@@ -219,7 +233,7 @@ def read_id_files(spark: SparkSession, path: str, keys: list | None = None) -> D
 
     Every document is found through its shard's index.  With ``keys`` only
     those are looked up, and only shards whose range can hold them are read;
-    unknown keys give no row.
+    a key gives all documents that share it, an unknown key none.
     """
     shards = spark.read.parquet(path)
     kind = shards.schema["first_id"].dataType.simpleString()
@@ -229,7 +243,11 @@ def read_id_files(spark: SparkSession, path: str, keys: list | None = None) -> D
     for part in sorted(totals):
         before[part], total = total, total + totals[part]
     if keys is not None:
-        within = [(F.col("first_id") <= F.lit(k)) & (F.col("last_id") >= F.lit(k)) for k in keys]
+        keys = list(dict.fromkeys(keys))
+        # Rows without an id come first, so a shard that starts with one starts below every key.
+        below = F.col("first_id").isNull()
+        within = [below if k is None else (below | (F.col("first_id") <= F.lit(k)))
+                  & F.coalesce(F.col("last_id") >= F.lit(k), F.lit(False)) for k in keys]
         shards = shards.where(F.exists(F.array(*within), lambda x: x) if within else F.lit(False))
     schema = f"id {kind}, start bigint, n_tokens bigint, ids binary"
     types = arrow_schema(schema)
@@ -238,9 +256,10 @@ def read_id_files(spark: SparkSession, path: str, keys: list | None = None) -> D
         for batch in batches:
             for i in range(batch.num_rows):
                 shard = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
-                wanted = shard["keys"] if keys is None else keys
-                found = locate(key_hashes(wanted), shard["bits"], shard["places"])
-                known = [(k, int(p["start"]), int(p["size"])) for k, p in zip(wanted, found) if p["size"]]
+                index = shard["bits"], shard["places"]
+                found = (zip(shard["keys"], locate(key_hashes(shard["keys"]), *index)) if keys is None
+                         else locate_all(keys, *index))
+                known = [(k, int(p["start"]), int(p["size"])) for k, p in found if p["size"]]
                 first, ids = before[shard["part"]] + shard["start"], memoryview(shard["ids"])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(a, t) for a, t in zip(

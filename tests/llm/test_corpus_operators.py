@@ -119,6 +119,19 @@ def test_bpe_and_id_files_match_the_tokenizers_library(docs, empty, spark, tmp_p
     assert id_files.read_id_files(spark, f"{path}-none").count() == 0
 
 
+def test_keyed_reads_find_every_document_of_a_key(spark, tmp_path):
+    # Made-up texts; all of them fit one shard, which starts with rows without an id.
+    rows = [(None, "no id"), (None, "none either"), (3, "three"), *[(5, f"five {i}") for i in range(6)], (9, "nine")]
+    path = str(tmp_path / "ids")
+    id_files.write_id_files(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1), path,
+                            bpe.default_tokenizer(), end_id=2)
+    every = [tuple(r) for r in id_files.read_id_files(spark, path).collect()]
+    assert len(every) == len(rows)
+    for keys in ([3], [5], [9, 5, 5, 7], [None], [None, 3], [7], []):
+        got = [tuple(r) for r in id_files.read_id_files(spark, path, keys).collect()]
+        assert Counter(got) == Counter(r for r in every if r[0] in keys)
+
+
 def test_perfect_hash_is_minimal():
     hashes = np.unique(np.random.default_rng(0).integers(0, 1 << 63, 5000).astype(np.uint64))
     perfect = id_files.PerfectHash.unpack(id_files.PerfectHash.build(hashes).pack())
