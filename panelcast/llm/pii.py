@@ -133,6 +133,23 @@ def links(cores: list[str]) -> np.ndarray:
     return np.array(out, np.int64).reshape(-1, 2)
 
 
+def pattern_links(cores: list[str], labels: np.ndarray) -> np.ndarray:
+    """Pairs of unlabelled nodes and the nearest labelled one with the same core, without those of ``links``."""
+    nearest: dict[int, tuple[int, int]] = {}
+    for order in (range(len(cores)), reversed(range(len(cores)))):
+        last, seen = {}, {}
+        for i in order:
+            c = cores[i]
+            if labels[i]:
+                last[c] = i
+            elif c in last:
+                # A labelled node next in line is tied already.
+                near = abs(i - last[c]), -1 if seen[c] == last[c] else last[c]
+                nearest[i] = min(nearest.get(i, near), near)
+            seen[c] = i
+    return np.array([(j, i) for i, (_, j) in sorted(nearest.items()) if j >= 0], np.int64).reshape(-1, 2)
+
+
 class SkipChainField:
     """Potentials of mentions' forms, of neighbours and of mentions with the same core."""
 
@@ -172,8 +189,12 @@ class SkipChainField:
         self.chain, self.skip = (near + near.T) / 2, (far + far.T) / 2
         return self
 
-    def marginals(self, shapes: np.ndarray, labels: np.ndarray, pairs: np.ndarray, rounds: int = 8) -> np.ndarray:
-        """Label probabilities of every mention; labels above 0 are certain."""
+    def marginals(self, shapes: np.ndarray, labels: np.ndarray, pairs: np.ndarray, still: float = 1e-6) -> np.ndarray:
+        """Label probabilities of every mention; labels above 0 are certain.
+
+        Messages are passed until none changes by more than ``still``.  Should
+        they swing, ever smaller steps bring them to rest.
+        """
         own = shapes @ self.form.T
         known = labels > 0
         own[known] = -50
@@ -188,11 +209,16 @@ class SkipChainField:
         potential = np.concatenate([np.broadcast_to(self.chain, (2 * half, N_LABELS, N_LABELS)),
                                     np.broadcast_to(self.skip, (2 * far, N_LABELS, N_LABELS))])
         sent = np.zeros((len(source), N_LABELS))
-        for _ in range(rounds):
+        step, change, rounds = 0.5, np.inf, 0
+        while change > still:
             belief = own.copy()
             np.add.at(belief, target, sent)
             new = _log_sum((belief[source] - sent[back])[:, :, None] + potential)
-            sent = 0.5 * sent + 0.5 * (new - new.max(1, keepdims=True))
+            move = step * (new - new.max(1, keepdims=True) - sent)
+            move[known[target]] = 0  # however many mentions are tied to it, a certain label stays
+            sent, change, rounds = sent + move, np.abs(move).max(initial=0), rounds + 1
+            if rounds > n + 100:  # by then news from any mention has reached all others
+                step *= 0.95
         belief = own.copy()
         np.add.at(belief, target, sent)
         return _softmax(belief)
@@ -221,7 +247,9 @@ def find_spans(text: str, field: SkipChainField, sure: float = 0.9) -> tuple[lis
     nodes = mentions(text, base)
     if all(k for _, _, k in nodes):
         return base, base
-    chance = field.marginals(*graph_of(text, nodes))
+    shapes, labels, pairs = graph_of(text, nodes)
+    far = pattern_links([core(text[s:e]) for s, e, _ in nodes], labels)
+    chance = field.marginals(shapes, labels, np.concatenate([pairs, far]))
     best = chance[:, 1:].argmax(1)
     added = [(KINDS[b], s, e) for (s, e, k), b, p in zip(nodes, best, chance) if not k and p[b + 1] >= sure]
     return base, sorted(base + added, key=lambda x: (x[1], KINDS.index(x[0])))

@@ -211,6 +211,17 @@ def test_factorised_score_equals_the_sum_over_pairs():
     assert machine.score(slots, x) == pytest.approx(1 / (1 + np.exp(-pairs)), abs=1e-6)
 
 
+def test_evidence_reaches_every_repeat_of_a_number():
+    # Made-up number and potentials: a mention counts as a phone number only through one with the same core.
+    field = pii.SkipChainField()
+    field.form[0, 0], field.skip = 2.0, 5 * np.eye(pii.N_LABELS)
+    other = "017 555-7713 and then "
+    for text in ("+1 (017) 555-7713, " + other * 60, other * 60 + "+1 (017) 555-7713"):
+        base, spans = pii.find_spans(text, field)
+        assert len(base) == 1 and len(spans) == 61 and {k for k, _, _ in spans} == {"phone"}
+    assert pii.find_spans(other * 60, field) == ([], [])
+
+
 def test_personal_data_patterns_and_repeats(data_root, spark, docs, empty):
     # Made-up contact details for the test.
     text = "Mail ann.b@mail.example.com, call +1 (017) 555-7713 or 017 555-7713. Host 10.0.0.7, not 10.0.0.777; 4111 1111 1111 1111"
