@@ -8,22 +8,21 @@ the word.  Decoding emits the labels of the arcs.
 from __future__ import annotations
 
 import json
-import unicodedata
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.text import documents, whole
-from panelcast.llm.tasks import map_rows, segments
+from panelcast.llm.tasks import SEGMENT_BYTES, map_rows, segments
 
-#: Most transitions, words and word stems that a Python worker remembers.
-TRANSITIONS, WORDS, STEMS = 300_000, 200_000, 700_000
-# ASCII marks at a word's end that are tokens of their own; an apostrophe may belong to the letters after it.
-_MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+#: Most transitions and words that a Python worker remembers.
+TRANSITIONS, WORDS = 300_000, 900_000
+# Marks between a letter and white space are tokens of their own; an apostrophe may belong to the letters after it.
+_MARKS = re.compile(rb"[!-&(-/:-@\[-`{-~](?<=[a-z].)[!-&(-/:-@\[-`{-~]*+(?=[ \t-\r]|\Z)", re.S)
 
 
 class MergeAutomaton:
@@ -108,72 +107,79 @@ class MergeAutomaton:
         return path[::-1]
 
 
-def byte_symbols() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
-
-
 class WordIds(dict):
-    """Ids of white-space free words, as little-endian unsigned 32-bit integers in bytes.
+    """Ids of words, as little-endian unsigned 32-bit integers in bytes, for a lower-casing vocabulary.
 
-    ``encode_stems`` gives the ids of words; they are remembered without case
-    and marks at the end, which never change the tokens before them.  A word
-    that holds ``special``, the start of special tokens, is left as it is.
+    ``encode_words`` gives the ids of words it has not seen.  Texts are lower-cased
+    and marks cut off the words before them, which changes no token and leaves
+    fewer words to remember; only a text that then holds one of the names in
+    ``special`` is left as it is.
     """
 
-    def __init__(self, encode_stems: Callable[[list[str]], list[bytes]], special: str):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], special: list[str]):
         super().__init__()
-        self.encode_stems, self.special = encode_stems, special
-        self.stems: dict[str, bytes] = {}
-
-    def _cut(self, word: bytes) -> tuple[str, str]:
-        text = word.decode("utf-8", "replace")
-        if self.special and self.special in text:
-            return text, ""
-        stem = text.rstrip(_MARKS)
-        if not stem or not stem[-1].isalpha():
-            stem = text
-        return (stem.lower() if stem.isascii() else stem), text[len(stem):]
-
-    def encode_text(self, text: bytes) -> bytes:
-        """Ids of a whole text; a full memory is emptied between its parts."""
-        out = []
-        for part in segments(text):
-            words = part.split()
-            if new := [w for w in set(words) if w not in self]:
-                if len(self) + len(new) > WORDS:
-                    self.clear()
-                    new = list(set(words))
-                cuts = [self._cut(w) for w in new]
-                wanted = {s for cut in cuts for s in cut if s}
-                if len(self.stems) + len(wanted) > STEMS:
-                    self.stems.clear()
-                if unknown := [s for s in wanted if s not in self.stems]:
-                    self.stems.update(zip(unknown, self.encode_stems(unknown)))
-                stems = self.stems
-                self.update((w, stems[s] + stems[m] if m else stems[s]) for w, (s, m) in zip(new, cuts))
-            out.append(b"".join(map(self.__getitem__, words)))
-        return b"".join(out)
+        self.encode_words, self.special = encode_words, [s.encode() for s in special]
+
+    def _words(self, part: bytes) -> list[bytes]:
+        low = part.lower()
+        return part.split() if any(s in low for s in self.special) else _MARKS.sub(rb" \g<0>", low).split()
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the ids of all ``words``; a full memory is emptied first."""
+        new = [w for w in words if w not in self]
+        if len(self) + len(new) > WORDS:
+            self.clear()
+            new = list(words)
+        if new:
+            self.update(zip(new, self.encode_words([w.decode("utf-8", "replace") for w in new])))
+
+    def encode_texts(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of whole texts; new words are encoded together for about a megabyte of text."""
+        out: list[list[bytes]] = [[] for _ in texts]
+        held, size = [], 0
+
+        def flush() -> None:
+            self._learn(set().union(*(words for _, words in held)))
+            for i, words in held:
+                out[i].append(b"".join(map(self.__getitem__, words)))
+            held.clear()
+
+        for i, text in enumerate(texts):
+            for part in segments(text):
+                held.append((i, self._words(part)))
+                size += len(part)
+                if size >= SEGMENT_BYTES:
+                    flush()
+                    size = 0
+        flush()
+        return [b"".join(parts) for parts in out]
 
 
 class AutomatonEncoder:
     """Cuts words into pieces as the vocabulary's file asks and encodes them with its automaton."""
 
     def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
         spec = json.loads(tokenizer_json)
         model = spec["model"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.automaton = MergeAutomaton(model["vocab"], merges)
         self.end = model["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.piece = regex.compile(split["pattern"]["Regex"])
-        self.symbols = byte_symbols()
-        self.words = WordIds(lambda stems: [self.encode(s) for s in stems],
-                             min((s[:1] for s in self.special), default=""))
+        self.piece = re.compile(split["pattern"]["Regex"].replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
+        # Only cuts text into pieces, as character classes differ between Unicode versions.
+        self.cutter = Tokenizer.from_str(tokenizer_json)
+        self.words = WordIds(lambda words: [self.encode(w) for w in words], list(self.special))
+
+    def pieces(self, text: str) -> list[str]:
+        """Pieces that BPE never crosses, with each byte that isn't printable ASCII as its symbol."""
+        if text.isascii() and text.isprintable():
+            return self.piece.findall(text.lower())
+        normal = self.cutter.normalizer.normalize_str(text)
+        return [piece for piece, _ in self.cutter.pre_tokenizer.pre_tokenize_str(normal)]
 
     def encode(self, word: str) -> bytes:
         ids: list[int] = []
@@ -181,12 +187,7 @@ class AutomatonEncoder:
             if part in self.special:
                 ids.append(self.special[part])
             elif part:
-                if not part.isascii():
-                    # Letters are lowered one by one, so a final sigma is no exception.
-                    part = unicodedata.normalize("NFC", part).replace("\u03a3", "\u03c3")
-                for piece in self.piece.findall(part.lower()):
-                    if not piece.isascii():
-                        piece = "".join([self.symbols[b] for b in piece.encode()])
+                for piece in self.pieces(part):
                     ids += self.automaton.encode(piece, self.end)
         return np.array(ids, "<u4").tobytes()
 
@@ -226,7 +227,7 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
 
     def run(rows: dict[str, list]) -> dict[str, list]:
         encoder = automaton_words(spec.value)
-        ids = [encoder.encode_text(t) for t in rows["raw"]]
+        ids = encoder.encode_texts(rows["raw"])
         return {"id": rows["id"], "n_tokens": [len(i) // 4 for i in ids], "ids": ids}
 
     kind = docs.schema[id_col].dataType.simpleString()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.bpe import WordIds, default_tokenizer
-from panelcast.llm.tasks import arrow_schema
+from panelcast.llm.tasks import ROWS, arrow_schema
 from panelcast.llm.text import documents, whole
 from panelcast.session import scratch_path
 
@@ -151,7 +151,7 @@ class LibraryEncoder:
         special = self.tokenizer.get_added_tokens_decoder()
         self.mark_id = max(special, default=-1)
         self.mark = special[self.mark_id].content if special else ""
-        self.words = WordIds(self.encode, min((t.content[:1] for t in special.values()), default=""))
+        self.words = WordIds(self.encode, [t.content for t in special.values()])
         vocab, end = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
         self.ends_word[[i for t, i in vocab.items() if end and t.endswith(end)]] = True
@@ -185,6 +185,13 @@ def library_words(tokenizer_json: str) -> WordIds:
     return LibraryEncoder(tokenizer_json).words
 
 
+def _encoded(batch: pa.RecordBatch, encoder: WordIds) -> Iterator[tuple]:
+    """Keys and ids of a batch's documents, ``ROWS`` at a time."""
+    for at in range(0, batch.num_rows, ROWS):
+        part = batch.slice(at, ROWS)
+        yield from zip(part.column(0).to_pylist(), encoder.encode_texts(part.column(1).to_pylist()))
+
+
 def write_id_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
                    text_col: str = "text", shard_ids: int = SHARD_IDS) -> None:
     """Encode whole texts and write their ids in ascending id order to ``path``.
@@ -211,13 +218,13 @@ def write_id_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
             return pa.RecordBatch.from_pylist([row], schema=types)
 
         for batch in batches:
-            for key, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for key, encoded in _encoded(batch, encoder):
                 # Repeats of an id are told apart by number, so they share a shard.
                 if held >= shard_ids and key != keys[-1]:
                     yield close()
                     shard, start, keys, ids, held = shard + 1, start + held, [], [], 0
                 keys.append(key)
-                ids.append(encoder.encode_text(raw.as_py()) + end)
+                ids.append(encoded + end)
                 held += len(ids[-1]) // 4
         if keys:
             yield close()

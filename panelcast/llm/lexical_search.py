@@ -38,11 +38,11 @@ def terms(raw: bytes) -> list[bytes]:
 
 
 def weight_layers(weights: np.ndarray) -> list[np.ndarray]:
-    """``weights`` as a sum of tables whose entries are small enough for one tile; nearly always one."""
+    """Digits of ``weights`` to the base ``_LARGEST_WEIGHT``, lowest first; nearly always a single table."""
     layers = []
     while not layers or weights.any():
-        layers.append(np.minimum(weights, _LARGEST_WEIGHT).astype(float))
-        weights = weights - layers[-1].astype(np.int64)
+        weights, digits = np.divmod(weights, _LARGEST_WEIGHT)
+        layers.append(digits.astype(float))
     return layers
 
 
@@ -60,8 +60,9 @@ def tile_scores(layers: list[np.ndarray], term: np.ndarray, doc: np.ndarray, imp
         rows = slice(*np.searchsorted(row, [at, at + TILE_TERMS]))
         table = np.zeros((min(TILE_TERMS, len(present) - at), n_docs))
         table[row[rows] - at, doc[rows]] = impact[rows]
-        for layer in layers:
-            total += (layer[present[at:at + TILE_TERMS]].T @ table).astype(np.int64)
+        for digit, layer in enumerate(layers):
+            part = (layer[present[at:at + TILE_TERMS]].T @ table).astype(np.int64)
+            total += part * _LARGEST_WEIGHT ** digit
     return total
 
 

@@ -70,7 +70,9 @@ def inputs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
                   float(not text.rstrip().endswith((b".", b"!", b"?")))]
     values = np.sqrt(np.fromiter(counts.values(), np.float32, len(counts)))
     values /= max(np.sqrt(np.square(values).sum()), 1.0)
-    slots = np.fromiter(map(_slots.__getitem__, counts), np.int32, len(counts))
+    # Words that share a slot are one input, so a text has at most ``SLOTS`` inputs.
+    slots, place = np.unique(np.fromiter(map(_slots.__getitem__, counts), np.int32, len(counts)), return_inverse=True)
+    values = np.bincount(place, values).astype(np.float32)
     return (np.append(slots, np.arange(WORD_SLOTS, SLOTS, dtype=np.int32)),
             np.append(values, np.array(statistics, np.float32)))
 
@@ -149,6 +151,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     if len(got):
         machine.fit([np.frombuffer(s, np.int32) for s in got["slots"]],
                     [np.frombuffer(x, np.float32) for x in got["x"]], got["label"].to_numpy(np.float32))
+    else:
+        machine.v[:] = 0
     return machine
 
 
