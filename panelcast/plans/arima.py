@@ -49,40 +49,41 @@ def fold_rows(f: DataFrame, xreg: bool, k: int = 5, final_only: bool = False, fo
     return wide, stats, actual
 
 
-def _score(fits: DataFrame, stats: DataFrame, actual: DataFrame) -> DataFrame:
-    """Every held-out row with its forecast; ``yhat`` is null where there is none."""
-    fc = fits.filter(F.col("kind") == "forecast").select("fold", "store", "date", "yhat_scaled", "status")
-    back = bt.scaler_inverse(fc, stats, col="yhat_scaled", by=("fold", "store"), out="yhat",
+def score(forecasts: DataFrame, stats: DataFrame, actual: DataFrame) -> DataFrame:
+    """Every held-out row with its forecast in sales units; ``yhat`` is null where there is none."""
+    back = bt.scaler_inverse(forecasts, stats, col="yhat_scaled", by=("fold", "store"), out="yhat",
                              zero_for_constant=True)
     return (actual.join(back, ["fold", "store", "date"], "left")
             .select("fold", "store", "date", F.col("actual").alias("weekly_sales"), "yhat",
                     F.coalesce("status", F.lit("no forecast")).alias("status")))
 
 
-def _run(spark, data_dir, xreg: bool, stepwise: bool, final_only=False, folds_only=False):
-    f = feature_table(spark, data_dir)
-    rows, stats, actual = fold_rows(f, xreg, final_only=final_only, folds_only=folds_only)
-    xnames = dm.feature_names("arimax") if xreg else []
-    fits = ar.fit_groups(rows, xnames, stepwise=stepwise).checkpoint(eager=True)
-    return fits, stats, actual
+def backtest(f: DataFrame, xreg: bool, exhaustive: bool = False, **folds: bool) -> tuple[DataFrame, DataFrame]:
+    """The models of every fold, and its held-out rows with forecasts that know none of their sales."""
+    rows, stats, actual = fold_rows(f, xreg, **folds)
+    names = dm.feature_names("arimax") if xreg else []
+    train = F.col("role") == "train"
+    models = stored(ar.fit_models(rows.where(train), names, exhaustive), "arima-models")
+    ahead = rows.where(~train).withColumn("weekly_sales", F.lit(None).cast("double"))
+    return models, score(ar.forecast(models, ahead, names), stats, actual)
 
 
 def arima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chosen orders and fit per store on the final split's scaled training sales."""
-    fits, _, _ = _run(spark, data_dir, xreg=False, stepwise=True, final_only=True)
-    return fits.filter(F.col("kind") == "model").select(
-        "store", "p", "d", "q", "seasonal_d", "aicc", "n_train", "status")
+    models, _ = backtest(feature_table(spark, data_dir), xreg=False, final_only=True)
+    return models.select("store", *ORDER, "aicc", "n_train", "status")
 
 
 def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    fits, stats, actual = _run(spark, data_dir, xreg=False, stepwise=True, final_only=True)
-    return _score(fits, stats, actual).select("store", "date", "weekly_sales", "yhat", "status")
+    """Every test row with the forecast of its store's model."""
+    _, scored = backtest(feature_table(spark, data_dir), xreg=False, final_only=True)
+    return scored.drop("fold")
 
 
 def arima_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled WAPE per expanding fold with the exhaustive order search."""
-    fits, stats, actual = _run(spark, data_dir, xreg=False, stepwise=False, folds_only=True)
-    return ar.pooled_wape(_score(fits, stats, actual)).orderBy("fold")
+    _, scored = backtest(feature_table(spark, data_dir), xreg=False, exhaustive=True, folds_only=True)
+    return ar.pooled_wape(scored).orderBy("fold")
 
 
 def holdout_row(scored: DataFrame, label: str) -> DataFrame:
@@ -96,41 +97,61 @@ def holdout_row(scored: DataFrame, label: str) -> DataFrame:
 
 def arima_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Blind forecasts of the whole test window from each store's training series."""
-    fits, stats, actual = _run(spark, data_dir, xreg=False, stepwise=True, final_only=True)
-    scored = _score(fits, stats, actual)
+    _, scored = backtest(feature_table(spark, data_dir), xreg=False, final_only=True)
     out_dir = out_dir or scratch_path(spark, "arima")
     scored.write.parquet(f"{out_dir}/scored")
     return holdout_row(spark.read.parquet(f"{out_dir}/scored"), "arima")
 
 
+def arima_weekly_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast every test week from the latest sales, with the models fitted before the first of them.
+
+    Orders and coefficients stay as fitted; only the state of a model moves on.
+    ``yhat_blind`` knows no test sales, ``yhat`` those of the weeks before its own.
+    Below ``out_dir`` (a new folder) go the fitted ``models``, the ``updated`` ones
+    that have seen all test sales, and the test ``wape`` of both forecasts.
+    """
+    out_dir = out_dir or scratch_path(spark, "arima-weekly")
+    rows, stats, actual = fold_rows(feature_table(spark, data_dir), xreg=False, final_only=True)
+    train = F.col("role") == "train"
+    ar.fit_models(rows.where(train)).write.parquet(f"{out_dir}/models")
+    models, test = spark.read.parquet(f"{out_dir}/models"), rows.where(~train)
+    ar.update_models(models, test).write.parquet(f"{out_dir}/updated")
+    blind = test.withColumn("weekly_sales", F.lit(None).cast("double"))
+    parts = [score(ar.forecast(models, weeks), stats, actual).withColumn("kind", F.lit(kind))
+             for kind, weeks in (("yhat_blind", blind), ("yhat", test))]
+    scored = stored(parts[0].unionByName(parts[1]), "weekly-forecasts")
+    ar.pooled_wape(scored, by=("kind",)).write.parquet(f"{out_dir}/wape")
+    return (scored.where("yhat is not null").groupBy("store", "date").agg(
+        F.first("weekly_sales").alias("weekly_sales"),
+        *[F.max(F.when(F.col("kind") == k, F.col("yhat"))).alias(k) for k in ("yhat_blind", "yhat")]))
+
+
 def arimax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    fits, stats, actual = _run(spark, data_dir, xreg=True, stepwise=True, final_only=True)
-    return _score(fits, stats, actual).select("store", "date", "weekly_sales", "yhat", "status")
+    """Every test row with a forecast that knows its regressors."""
+    _, scored = backtest(feature_table(spark, data_dir), xreg=True, final_only=True)
+    return scored.drop("fold")
 
 
 def arimax_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    fits, stats, actual = _run(spark, data_dir, xreg=True, stepwise=True, folds_only=True)
-    return ar.pooled_wape(_score(fits, stats, actual)).orderBy("fold")
+    """Pooled WAPE of the regression models per expanding fold."""
+    _, scored = backtest(feature_table(spark, data_dir), xreg=True, folds_only=True)
+    return ar.pooled_wape(scored).orderBy("fold")
 
 
 def arimax_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test WAPE using the actual test-period regressors; coefficients from the same fit."""
-    fits, stats, actual = _run(spark, data_dir, xreg=True, stepwise=True, final_only=True)
-    scored = _score(fits, stats, actual)
+    models, scored = backtest(feature_table(spark, data_dir), xreg=True, final_only=True)
     out_dir = out_dir or scratch_path(spark, "arimax")
     scored.write.parquet(f"{out_dir}/scored")
-    coefficients(fits).write.parquet(f"{out_dir}/coefficients")
+    ar.coefficients(models).drop("fold").write.parquet(f"{out_dir}/coefficients")
     return holdout_row(spark.read.parquet(f"{out_dir}/scored"), "arimax")
 
 
-def coefficients(fits: DataFrame) -> DataFrame:
-    return fits.filter(F.col("kind") == "coef").select("store", "feature", "beta")
-
-
 def arimax_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """(store, feature, beta) of stores with 40+ training rows whose regression fit succeeded."""
-    fits, _, _ = _run(spark, data_dir, xreg=True, stepwise=True, final_only=True)
-    return coefficients(fits)
+    rows, _, _ = fold_rows(feature_table(spark, data_dir), xreg=True, final_only=True)
+    return ar.coefficients(ar.fit_models(rows.where("role = 'train'"), dm.feature_names("arimax"))).drop("fold")
 
 
 def importance_from_coefficients(coefs: DataFrame) -> DataFrame:
@@ -168,7 +189,7 @@ def arima_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         train = F.col("role") == "train"
         series = (rows.groupBy("fold", "store").agg(F.count_if(train).alias("n_train"), F.count_if(~train).alias("n"))
                   .filter("n_train > 0 and n > 0").drop("n"))
-        orders = ar.fit_groups(rows, [], stepwise=final).filter(F.col("kind") == "model").select("fold", "store", *ORDER)
+        orders = ar.fit_models(rows.where(train), exhaustive=not final).select("fold", "store", *ORDER)
         parts.append(series.join(orders, ["fold", "store"], "left"))
     fits = stored(parts[0].unionByName(parts[1]), "orders")
     last = fits.filter("fold = 0 and p is not null").select("store", F.struct(*ORDER).alias("final"))
@@ -192,11 +213,10 @@ def forecast_next_weeks(spark: SparkSession, data_dir: str, weeks: int = 12, out
              .select("store", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("horizon"), "origin")
              .select("store", F.date_add("origin", F.col("horizon") * 7).alias("date"), "horizon"))
     train = bt.scaler_transform(sales, stats, ["weekly_sales"], zero_for_constant=True)
-    rows = (train.withColumn("role", F.lit("train"))
-            .unionByName(ahead.select("store", "date", F.lit(None).cast("double").alias("weekly_sales"),
-                                      F.lit("valid").alias("role"))).withColumn("fold", F.lit(0)))
-    fits = ar.fit_groups(rows, [], stepwise=True).filter(F.col("kind") == "forecast")
-    scaled = ahead.join(fits.select("store", "date", "yhat_scaled"), ["store", "date"], "left").fillna(0.0, ["yhat_scaled"])
+    models = ar.fit_models(train.withColumn("fold", F.lit(0)))
+    found = ar.forecast(models, ahead.select(F.lit(0).alias("fold"), "store", "date",
+                                             F.lit(None).cast("double").alias("weekly_sales")))
+    scaled = ahead.join(found.select("store", "date", "yhat_scaled"), ["store", "date"], "left").fillna(0.0, ["yhat_scaled"])
     yhat = bt.scaler_inverse(scaled, stats, col="yhat_scaled", out="yhat", zero_for_constant=True)
 
     known = tables.read_table(spark, data_dir, "model_runs").select("run_id").unionByName(
