@@ -9,7 +9,10 @@ folds are scored in one plan instead of one job per fold.
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,42 +87,55 @@ def expanding_folds(train: DataFrame, k: int = 5) -> DataFrame:
             .drop("_dpos"))
 
 
-def calendar_folds(train: DataFrame, initial_months: int = 12, assess_months: int = 3,
-                   skip_months: int = 3, max_folds: int = 5) -> DataFrame:
-    """Calendar folds counted back from the last training date T.
+@dataclass(frozen=True)
+class CalendarFold:
+    """Trains on dates after ``start`` (from the first one if it is None) up to ``cut``, validates up to ``end``."""
 
-    Fold k cuts at T minus k*skip months; it validates on (c_k, c_{k-1}] and
-    trains on dates <= c_k, and exists only when the first date plus
-    ``initial_months`` is on or before c_k.
+    fold: int
+    start: dt.date | None
+    cut: dt.date
+    end: dt.date
+
+
+def add_months(day: dt.date, months: int) -> dt.date:
+    """The same day of another month, or that month's last day."""
+    year, month = divmod(12 * day.year + day.month - 1 + months, 12)
+    return dt.date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))
+
+
+def calendar_plan(first: dt.date, last: dt.date, initial_months: int = 12, assess_months: int = 3,
+                  skip_months: int = 3, max_folds: int = 5, sliding: bool = False) -> list[CalendarFold]:
+    """Folds counted back from the last training date, the latest first.
+
+    Fold k cuts ``skip_months`` * k before ``last`` and validates on the next
+    ``assess_months``.  It exists only if ``initial_months`` lie between
+    ``first`` and its cut.  It trains on everything up to the cut or, when
+    ``sliding``, on the last ``initial_months`` only.
     """
-    bounds = train.agg(F.min("date").alias("d0"), F.max("date").alias("t")).first()
-    d0, t = bounds["d0"], bounds["t"]
-    if t is None:
-        return train.withColumn("fold", F.lit(None).cast("int")).withColumn(
-            "role", F.lit(None).cast("string")).limit(0)
     folds = []
     for k in range(1, max_folds + 1):
-        cut = train.sparkSession.range(1).select(
-            F.add_months(F.lit(t), -skip_months * k).alias("c"),
-            F.add_months(F.lit(t), -skip_months * (k - 1)).alias("prev"),
-            F.add_months(F.lit(d0), initial_months).alias("start")).first()
-        if cut["start"] > cut["c"]:
+        cut = add_months(last, -skip_months * k)
+        if add_months(first, initial_months) > cut:
             break
-        end_valid = cut["prev"] if k > 1 else t
-        if assess_months != skip_months:
-            end_valid = train.sparkSession.range(1).select(
-                F.add_months(F.lit(cut["c"]), assess_months)).first()[0]
-        folds.append((k, cut["c"], end_valid))
+        end = add_months(last, -skip_months * (k - 1)) if assess_months == skip_months else add_months(cut, assess_months)
+        folds.append(CalendarFold(k, add_months(cut, -initial_months) if sliding else None, cut, end))
+    return folds
+
+
+def calendar_folds(train: DataFrame, **plan) -> DataFrame:
+    """``train`` with ``fold`` and ``role``, once for every fold of ``calendar_plan`` that uses a row."""
+    first, last = train.agg(F.min("date"), F.max("date")).first()
+    folds = calendar_plan(first, last, **plan) if last else []
     if not folds:
         return train.withColumn("fold", F.lit(None).cast("int")).withColumn(
             "role", F.lit(None).cast("string")).limit(0)
-    spec = F.array(*[F.struct(F.lit(k).alias("fold"), F.lit(c).alias("c"), F.lit(e).alias("e"))
-                     for k, c, e in folds])
+    spec = F.array(*[F.struct(F.lit(f.fold).alias("fold"), F.lit(f.start).cast("date").alias("start"),
+                              F.lit(f.cut).alias("cut"), F.lit(f.end).alias("end")) for f in folds])
     d = F.col("date")
     return (train.withColumn("_f", F.explode(spec))
-            .filter(F.col("_f.e") >= d)
+            .filter((d <= F.col("_f.end")) & (F.col("_f.start").isNull() | (d > F.col("_f.start"))))
             .withColumn("fold", F.col("_f.fold"))
-            .withColumn("role", F.when(d <= F.col("_f.c"), "train").otherwise("valid"))
+            .withColumn("role", F.when(d <= F.col("_f.cut"), "train").otherwise("valid"))
             .drop("_f"))
 
 

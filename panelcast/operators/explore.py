@@ -105,21 +105,16 @@ def profile_columns(panel: DataFrame) -> DataFrame:
     long = unpivot_metrics(panel).select(F.col("metric").alias("variable"), "value")
     q = exact_quantiles(long, ["variable"], "value",
                         {"p0": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p100": 1.0}).drop("n")
-    # Top four values of each category, by count then value.
-    cats = (panel.select(F.lit("store").alias("variable"), F.col("store").cast("string").alias("v"),
-                         F.col("store").alias("sk"))
-            .unionByName(panel.select(F.lit("holiday_flag").alias("variable"),
-                                      F.col("holiday_flag").alias("v"),
-                                      F.lit(None).cast("bigint").alias("sk")))
-            .filter(F.col("v").isNotNull())
-            .groupBy("variable", "v", "sk").count())
-    w = Window.partitionBy("variable").orderBy(F.col("count").desc(), F.col("sk"), F.col("v"))
-    top = (cats.withColumn("rk", F.row_number().over(w)).filter(F.col("rk") <= 4)
-           .groupBy("variable")
-           .agg(F.array_join(F.transform(
-               F.array_sort(F.collect_list(F.struct("rk", "v", "count"))),
-               lambda s: F.concat(s["v"], F.lit(": "), s["count"].cast("string"))), ", ")
-               .alias("top_counts")))
+    # Top four values of each category, by count then value; each task keeps only its own four.
+    tops = []
+    for c in ("store", "holiday_flag"):
+        first = panel.where(F.col(c).isNotNull()).groupBy(c).count().orderBy(F.desc("count"), c).limit(4)
+        ranked = F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("n"), F.col(c).alias("v"))))
+        tops.append(first.agg(ranked.alias("r")).where(F.size("r") > 0).select(
+            F.lit(c).alias("variable"),
+            F.array_join(F.transform("r", lambda s: F.concat(s["v"].cast("string"), F.lit(": "), (-s["n"]).cast("string"))),
+                         ", ").alias("top_counts")))
+    top = tops[0].unionByName(tops[1])
     out = base.join(q, "variable", "left").join(top, "variable", "left")
     return out.select("variable", "kind", "n_missing", "complete_rate", "mean", "sd",
                       F.col("p0").cast("double").alias("p0"), F.col("p25").cast("double").alias("p25"),

@@ -215,33 +215,71 @@ def lasso_baseline_holdout(spark: SparkSession, data_dir: str, out_dir: str | No
     return lasso_holdout(spark, feature_table(spark, data_dir), "baseline", "lasso_baseline", out_dir)
 
 
-def lasso_raw_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The first study: in-sample z-scores, a row-order split, calendar CV on raw predictors."""
+def raw_study_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Training and test rows of the first study, and its predictors.
+
+    Values are z-scored over all dates, and the rows are split in date order.
+    """
     panel = clean_panel(spark, data_dir)
     z = ex.zscore_by_store(panel)
     zp = (panel.select("store", "date", "holiday_flag").join(z, ["store", "date"])
           .select("store", "date", "holiday_flag",
                   *[F.col(f"{c}_z").alias(c) for c in ex.MEASURES]))
-    split = bt.split_by_rows(zp)
-    feats = dm.feature_names("raw")
-    wide = dm.design_wide(split.withColumn("y", F.col("weekly_sales")), "raw",
+    wide = dm.design_wide(bt.split_by_rows(zp).withColumn("y", F.col("weekly_sales")), "raw",
                           keep=("store", "date", "role", "y"))
-    wide = wide.dropna(subset=["y"]).withColumnRenamed("y", "weekly_sales").checkpoint(eager=True)
-    train = wide.filter(F.col("role") == "train").drop("role")
-    test = wide.filter(F.col("role") == "test")
-    m = ls.fit_moments(train, feats)
-    lams = lambda_grid(m)
-    folded = bt.calendar_folds(train)
-    rows, best = ls.cross_validate(folded, feats, lams)
-    lam = float(lams[best - 1])
-    b0, b = ls.solve(m, lam)
+    wide = stored(wide.dropna(subset=["y"]).withColumnRenamed("y", "weekly_sales"), "raw-study")
+    return (wide.filter(F.col("role") == "train").drop("role"), wide.filter(F.col("role") == "test"),
+            dm.feature_names("raw"))
+
+
+def _plans(train: DataFrame) -> dict[str, list[bt.CalendarFold]]:
+    """Folds that train on all earlier dates, and folds that train on the last six months."""
+    first, last = train.agg(F.min("date"), F.max("date")).first()
+    if last is None:
+        raise ValueError("no complete training rows")
+    return {"growing": bt.calendar_plan(first, last),
+            "sliding": bt.calendar_plan(first, last, initial_months=6, sliding=True)}
+
+
+def lasso_raw_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The first study: in-sample z-scores, a row-order split, calendar CV on raw predictors."""
+    train, test, feats = raw_study_rows(spark, data_dir)
+    folds = ls.calendar_sums(train, feats, _plans(train))["growing"]
+    fit = tune(ls.row_sums(train, feats), folds)
     out_dir = out_dir or scratch_path(spark, "lasso-raw")
-    ls.coef_table(spark, feats, b0, b).write.parquet(f"{out_dir}/coefficients")
-    (ls.predict(test, feats, b0, b).select("store", "date", "weekly_sales", "yhat")
+    ls.coef_table(spark, feats, fit.b0, fit.b).write.parquet(f"{out_dir}/coefficients")
+    (ls.predict(test, feats, fit.b0, fit.b).select("store", "date", "weekly_sales", "yhat")
      .write.parquet(f"{out_dir}/scored"))
     d = F.col("weekly_sales") - F.col("yhat")
     m = spark.read.parquet(f"{out_dir}/scored").agg(F.count(F.lit(1)).alias("n_test"),
                                            F.avg(d * d).alias("test_mse_scaled"))
-    return m.select(F.lit("lasso_raw").alias("model"), F.lit(lam).alias("best_lambda"),
-                    F.lit(int(sum(1 for v in b if v != 0.0))).cast("int").alias("n_features"),
-                    "n_test", "test_mse_scaled")
+    return m.select(F.lit("lasso_raw").alias("model"), F.lit(fit.lam).alias("best_lambda"),
+                    F.lit(int(np.count_nonzero(fit.b))).alias("n_features"), "n_test", "test_mse_scaled")
+
+
+def lasso_window_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether old weeks help: the first study tuned on growing and on sliding training windows.
+
+    One row per plan and predictor.  The dates of every fold are written below
+    ``out_dir`` (a new folder).
+    """
+    train, test, feats = raw_study_rows(spark, data_dir)
+    plans = _plans(train)
+    every = [(name, f.fold, f.start, f.cut, f.end) for name, folds in plans.items() for f in folds]
+    dates = spark.createDataFrame(every, "plan string, fold int, start date, cut date, end date")
+    ranges = train.select("date").distinct().join(
+        F.broadcast(dates), (F.col("date") <= F.col("end")) & (F.col("start").isNull() | (F.col("date") > F.col("start"))))
+    role = F.when(F.col("date") <= F.col("cut"), "train").otherwise("valid").alias("role")
+    ranges.select("plan", "fold", "date", role).write.parquet(f"{out_dir or scratch_path(spark, 'windows')}/fold_dates")
+
+    whole, sums = ls.row_sums(train, feats), ls.calendar_sums(train, feats, plans)
+    rows, errors = [], []
+    for name, folds in plans.items():
+        fit = tune(whole, sums[name])
+        scores = [mse for k, _, _, mse in fit.cv if k == fit.best]
+        test = ls.predict(test, feats, fit.b0, fit.b, out=name)
+        errors.append(F.avg(F.pow(F.col("weekly_sales") - F.col(name), 2)).alias(name))
+        rows += [(name, f, len(folds), fit.lam, float(np.mean(scores)), float(v)) for f, v in zip(feats, fit.b)]
+    found = test.agg(*errors).first()
+    return spark.createDataFrame([(*r, found[r[0]]) for r in rows], "plan string, feature string, n_folds int, "
+                                 "best_lambda double, cv_mse double, coef double, test_mse_scaled double")
