@@ -2,7 +2,9 @@
 
 Sizes are added up per source and turned into repetition rates.  A document is
 then emitted floor(rate) times, plus once more with probability equal to the
-rate's fraction, decided by a hash of its id so that reruns agree.
+rate's fraction.  These draws run along each source's documents in order of
+size from one hashed start, so that small sources come near their target too
+and reruns agree.
 """
 
 from __future__ import annotations
@@ -53,14 +55,28 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
 
 
 def draw_hash(id_col: str, text_col: str, seed: int) -> Column:
-    """The hash that decides a document's extra copy."""
+    """Tells documents apart, and orders those of equal size."""
     return F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
 
 
-def repeats(rate: Column, hashed: Column) -> Column:
-    """floor(rate), plus 1 with probability rate - floor(rate) as ``hashed`` falls."""
-    draw = F.shiftrightunsigned(hashed, 11) / F.lit(_UNIT)
-    return (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("long")
+def draw_copies(sizes: DataFrame, seed: int = 0) -> DataFrame:
+    """How often the mix takes each document of ``sizes`` (``source``, ``size``, ``hashed``).
+
+    Every document of a source has the same rate.  Along the documents in order
+    of size, the fraction adds up, and a document gets its extra copy where the
+    sum passes a whole number.  Returns ``of_source``, ``of_hash``,
+    ``source_size``, ``target`` and ``copies``, one row per source and hash.
+    """
+    rows = sizes.groupBy("source", "hashed").agg(F.max("size").alias("size"))
+    placed = with_global_position(rows, [F.col("source").asc_nulls_last(), "size", "hashed"], "place")
+    targets = source_targets(sizes).withColumnRenamed("source", "of_source")
+    rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
+    start = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "of_source"), 11) / F.lit(_UNIT)
+    fraction = rate - F.floor(rate)
+    extra = F.floor(start + fraction * F.col("place")) - F.floor(start + fraction * (F.col("place") - 1))
+    return placed.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).select(
+        "of_source", F.col("hashed").alias("of_hash"), "source_size", "target",
+        (F.floor(rate) + extra).cast("long").alias("copies"))
 
 
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -69,37 +85,31 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Returns one row per input row: the id, ``size`` in words, ``source_size``,
     ``target`` and ``copies``.  Null and empty texts have size 0; sources of
-    size 0 have target 0 and no copies.  Rows that repeat an id and a text
-    share one draw.
+    size 0 have target 0 and no copies.  Rows of a source that repeat an id and
+    a text share one draw.
     """
     sizes = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                                word_count(whole(text_col)).alias("size"),
                                draw_hash(id_col, text_col, seed).alias("hashed")), "sizes")
-    targets = source_targets(sizes).withColumnRenamed("source", "of_source")
-    rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
-    return (sizes.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
-            .select(F.col("id").alias(id_col), "size", "source_size", "target",
-                    repeats(rate, F.col("hashed")).alias("copies")))
+    return (sizes.join(draw_copies(sizes, seed), (F.col("hashed") == F.col("of_hash"))
+                       & F.col("source").eqNullSafe(F.col("of_source")))
+            .select(F.col("id").alias(id_col), "size", "source_size", "target", "copies"))
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         source_col: str = "source", seed: int = 0) -> DataFrame:
-    """The mixed corpus: ``docs`` with every row as often as the mix takes it.
-
-    All columns are unchanged.  Only the targets, one row per source, are
-    joined to the texts.
-    """
-    name = {k: fresh_name(docs, k) for k in ("of_source", "rate", "copy")}
-    sizes = stored(docs.select(F.col(source_col).alias("source"),
-                               word_count(whole(text_col)).alias("size"))
-                   .groupBy("source").agg(F.sum("size").alias("size")), "sizes")
-    targets = source_targets(sizes).select(
-        F.col("source").alias(name["of_source"]),
-        F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0)).alias(name["rate"]))
-    times = repeats(F.col(name["rate"]), draw_hash(id_col, text_col, seed))
-    return (docs.join(targets, docs[source_col].eqNullSafe(targets[name["of_source"]]))
-            .withColumn(name["copy"], F.explode(F.array_repeat(F.lit(1), times.cast("int"))))
-            .select(*[docs[c] for c in docs.columns]))
+    """The mixed corpus: ``docs`` with every row as often as ``plan_mix`` takes it, all columns unchanged."""
+    name = {k: fresh_name(docs, k) for k in ("of_source", "of_hash", "copies", "hashed")}
+    hashed = draw_hash(id_col, text_col, seed)
+    sizes = stored(docs.select(F.col(source_col).alias("source"), word_count(whole(text_col)).alias("size"),
+                               hashed.alias("hashed")), "sizes")
+    copies = draw_copies(sizes, seed).where("copies > 0").select(
+        *[F.col(c).alias(name[c]) for c in ("of_source", "of_hash", "copies")])
+    keyed = docs.withColumn(name["hashed"], hashed)
+    return (keyed.join(copies, (keyed[name["hashed"]] == copies[name["of_hash"]])
+                       & keyed[source_col].eqNullSafe(copies[name["of_source"]]))
+            .withColumn(name["copies"], F.explode(F.array_repeat(F.lit(1), F.col(name["copies"]).cast("int"))))
+            .select(*[keyed[c] for c in docs.columns]))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 empty and long texts, repeated rows and ids, and columns with clashing names."""
 
 import hashlib
+import math
 import os
 import re
 import zlib
@@ -71,13 +72,22 @@ def test_mix_reaches_its_targets(docs, empty, spark):
                                  "doc_id int, text string, source string")
     plan = mixing.plan_mix(many).toPandas()
     for _, rows in plan.groupby("source_size"):
-        assert (rows["copies"] * rows["size"]).sum() == pytest.approx(rows["target"].iloc[0], rel=0.08)
+        assert (rows["copies"] * rows["size"]).sum() == pytest.approx(rows["target"].iloc[0], rel=0.002)
     taken = Counter(r.doc_id for r in mixing.mix(docs).collect())
     assert taken == Counter({k: n for k, n in mixing.plan_mix(docs).rdd.map(
         lambda r: (r.doc_id, r.copies)).reduceByKey(int.__add__).collect() if n})
     assert mixing.mix(docs).columns == docs.columns and mixing.mix(empty).count() == 0
 
 
+def test_small_sources_come_near_their_target(data_root, spark):
+    plan = mixing.plan_mix(spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))).toPandas()
+    for _, rows in plan.groupby("source_size"):
+        rate = rows["target"].iloc[0] / rows["source_size"].iloc[0]
+        assert set(rows["copies"]) <= {math.floor(rate), math.ceil(rate)} and rows["copies"].max() <= 3
+        # The sum of a draw in order of size is off by less than the largest document.
+        assert abs((rows["copies"] * rows["size"]).sum() - rows["target"].iloc[0]) <= rows["size"].max()
+
+
 def test_shards_are_gapless_and_grow_into_the_new_one(docs, empty):
     got = sharding.assign_shards(docs, 3).toPandas()
     assert len(got) == len(ROWS)
