@@ -90,10 +90,30 @@ def strict_wape(prefix: str = "") -> Column:
 
 def wape(joined: DataFrame, by=("run_id",)) -> DataFrame:
     """Pooled WAPE per group, strict and lenient, with the missing-forecast count."""
-    g = joined.filter(F.col("weekly_sales").isNotNull()).groupBy(*by).agg(*error_aggregates())
-    return g.select(*by, "n_rows", "n_missing", strict_wape().alias("wape"),
-                    F.when(F.col("den") != 0, _ratio(F.coalesce(F.col("num"), F.lit(0)), F.col("den")))
-                    .alias("wape_skip"))
+    return wape_of_sums(joined.filter(F.col("weekly_sales").isNotNull()).groupBy(*by).agg(*error_aggregates()), by)
+
+
+def wape_of_sums(sums: DataFrame, by=("run_id",)) -> DataFrame:
+    """WAPE from the counts and sums of :func:`error_aggregates`."""
+    return sums.select(*by, "n_rows", "n_missing", strict_wape().alias("wape"),
+                       F.when(F.col("den") != 0, _ratio(F.coalesce(F.col("num"), F.lit(0)), F.col("den")))
+                       .alias("wape_skip"))
+
+
+def weekly_error_sums(joined: DataFrame) -> DataFrame:
+    """The parts of each run's WAPE that its target dates contribute; they add up over dates.
+
+    A date without an actual contributes zeros, so that it can take the place
+    of an earlier contribution.
+    """
+    return (joined.groupBy("run_id", "target_date").agg(*error_aggregates())
+            .select("run_id", "target_date", "n_rows", "n_missing", "num", "den"))
+
+
+def wape_of_weeks(weeks: DataFrame) -> DataFrame:
+    """WAPE per run from its weekly error sums."""
+    sums = weeks.groupBy("run_id").agg(*[F.sum(c).alias(c) for c in ("n_rows", "n_missing", "num", "den")])
+    return wape_of_sums(sums.where("n_rows > 0"))
 
 
 def mse(joined: DataFrame, by=("run_id",)) -> DataFrame:

@@ -21,10 +21,17 @@ from panelcast.operators import panel as pnl
 _VALUES = pnl.PANEL_COLUMNS[2:]
 
 
-def append_weeks(won: DataFrame, table: str) -> None:
-    """Store the winners of :func:`panelcast.operators.panel.winners`."""
-    (won.select(*pnl.CLEAN_COLUMNS, "conflict").sortWithinPartitions("store", "date")
-     .write.mode("append").parquet(f"{table}/weeks"))
+def append_weeks(won: DataFrame, table: str, by_date: bool = False) -> None:
+    """Store the winners of :func:`panelcast.operators.panel.winners`.
+
+    With ``by_date`` each date has its own folder, for readers of single weeks;
+    a table keeps the layout of its first delivery.
+    """
+    rows = won.select(*pnl.CLEAN_COLUMNS, "conflict")
+    if by_date:
+        rows.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(f"{table}/weeks")
+    else:
+        rows.sortWithinPartitions("store", "date").write.mode("append").parquet(f"{table}/weeks")
 
 
 def append_rejected(rejected: DataFrame, table: str) -> None:

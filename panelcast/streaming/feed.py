@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import forecasts as fc
 from panelcast.operators import panel as pnl
 from panelcast.plans import publish
+from panelcast.session import stored
 from panelcast.sources import panel_table
 from panelcast.sources.tables import MODEL_FORECASTS_SCHEMA, STORE_WEEKS_SCHEMA
 
@@ -58,37 +59,60 @@ def start_panel_stream(spark: SparkSession, source_dir: str, table: str, checkpo
     ]
 
 
-def publish_accuracy(spark: SparkSession, panel: str, forecasts: str, result: str) -> None:
-    """Publish per-run WAPE of the two stored tables as the new version of ``result``."""
-    if not (_has_rows(spark, f"{panel}/weeks") and _has_rows(spark, forecasts)):
-        return
-    joined = fc.join_actuals(spark.read.parquet(forecasts), panel_table.read_panel(spark, panel))
-    publish.publish_tables(spark, result, {"accuracy": fc.wape(joined)})
+def update_accuracy(spark: SparkSession, panel: str, forecasts: str, result: str, dates: list) -> None:
+    """Publish a new version of every run's WAPE after the given dates got new rows.
 
-
-def _has_rows(spark: SparkSession, path: str) -> bool:
+    Errors are kept as sums per run and target date.  Only the given dates are
+    read from the stored tables, which have a folder for each date, and summed
+    again; all others keep their sums.  Summing a date again after a failure
+    changes nothing.
+    """
+    if not (dates and _exists(spark, f"{panel}/weeks") and _exists(spark, forecasts)):
+        return  # a date counts once it has both, and is summed when the later of them comes
+    issued = spark.read.schema(MODEL_FORECASTS_SCHEMA).parquet(forecasts).where(F.col("target_date").isin(dates))
+    actual = panel_table.read_panel(spark, panel).where(F.col("date").isin(dates))
+    weeks = fc.weekly_error_sums(fc.join_actuals(issued, actual))
+    if publish.current_version(spark, result):
+        kept = publish.current_table(spark, result, "weeks").where(~F.col("target_date").isin(dates))
+        weeks = kept.unionByName(weeks)
+    weeks = stored(weeks.coalesce(1), "week-errors")  # one row per run and week
+    publish.publish_tables(spark, result, {"weeks": weeks, "accuracy": fc.wape_of_weeks(weeks)})
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
+def _append(batch: DataFrame, date_col: str, write) -> list:
+    """Append a micro-batch with ``write`` and return its distinct dates, at most those of the calendar."""
+    batch.persist()  # evaluating it twice would update the stream's state twice
+    try:
+        write(batch)
+        return [r[0] for r in batch.select(date_col).distinct().collect() if r[0]]
+    finally:
+        batch.unpersist()
+
+
 def start_accuracy_streams(spark: SparkSession, feed_dir: str, forecast_dir: str, work_dir: str,
                            available_now: bool = True) -> list:
     """Two streams, forecasts and the feed, each appending to its stored table and
-    then republishing the accuracy of every run."""
+    then updating the accuracy of every run for the dates that changed."""
     panel, forecasts, result = f"{work_dir}/panel", f"{work_dir}/forecasts", f"{work_dir}/accuracy"
     # Both queries' micro-batch functions run on the Spark driver; the lock keeps
-    # an accuracy table from being published after one that knows more.
+    # one from publishing over sums that the other has just changed.
     lock = threading.Lock()
 
     def apply_panel(batch: DataFrame) -> None:
         with lock:
-            panel_table.append_weeks(batch, panel)
-            publish_accuracy(spark, panel, forecasts, result)
+            dates = _append(batch, "date", lambda rows: panel_table.append_weeks(rows, panel, by_date=True))
+            update_accuracy(spark, panel, forecasts, result, dates)
 
     def apply_forecasts(batch: DataFrame) -> None:
         with lock:
-            batch.write.mode("append").parquet(forecasts)
-            publish_accuracy(spark, panel, forecasts, result)
+            dates = _append(batch, "target_date", lambda rows: rows.hint("rebalance", "target_date").write
+                            .mode("append").partitionBy("target_date").parquet(forecasts))
+            update_accuracy(spark, panel, forecasts, result, dates)
 
     feed = spark.readStream.schema(STORE_WEEKS_SCHEMA).parquet(feed_dir)
     delivered = spark.readStream.schema(MODEL_FORECASTS_SCHEMA).parquet(forecast_dir)

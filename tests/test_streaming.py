@@ -1,6 +1,7 @@
 """The streaming panel upkeep, stopped and restarted between deliveries, ends
 with the same clean panel as the batch load of the whole feed."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from conftest import assert_same_rows
 from panelcast.operators import panel as pnl
 from panelcast.plans import ingest
 from panelcast.sources import panel_table
-from panelcast.sources.tables import read_table
+from panelcast.sources.tables import STORE_WEEKS_SCHEMA, read_table
 from panelcast.streaming import feed
 
 
@@ -28,3 +29,33 @@ def test_restarted_stream_equals_batch_load(spark, data_root, tmp_path):
     assert_same_rows(panel_table.read_panel(spark, table), want.columns, want.collect())
     rejected = pnl.rejected_rows(pnl.typed_rows(raw)).distinct()
     assert_same_rows(panel_table.read_rejected(spark, table), rejected.columns, rejected.collect())
+
+
+def test_accuracy_follows_late_and_corrected_weeks(spark, tmp_path):
+    """Each delivery touches some weeks; the others keep their errors."""
+    feed_dir, forecast_dir, work = (str(tmp_path / n) for n in ("feed", "forecasts", "work"))
+    weeks = {1: "05-02-2010", 2: "12-02-2010"}
+
+    def deliver(n: int, sales=(), forecasts=()) -> dict:
+        loaded = dt.datetime(2010, 3, n)
+        rows = [(store, weeks[week], amount, 0, None, None, None, None, n, loaded, "made-up") for store, week, amount
+                in sales]
+        (spark.createDataFrame(rows, STORE_WEEKS_SCHEMA)
+         .write.parquet(f"{feed_dir}/{n}"))
+        (spark.createDataFrame([(run, store, week, yhat) for run, store, week, yhat in forecasts],
+                               "run_id long, store long, week int, yhat double")
+         .select("run_id", "store", F.to_date(F.when(F.col("week") == 1, "2010-02-05").otherwise("2010-02-12"))
+                 .alias("target_date"), F.lit(1).alias("horizon"), "yhat", F.timestamp_seconds(F.lit(n)).alias("issued_at"))
+         .write.parquet(f"{forecast_dir}/{n}"))
+        for query in feed.start_accuracy_streams(spark, f"{feed_dir}/*", f"{forecast_dir}/*", work):
+            assert query.awaitTermination(300)
+        return {r.run_id: (r.n_rows, r.n_missing, r.wape) for r in feed.read_accuracy(spark, work).collect()}
+
+    assert deliver(1, [(1, 1, 100.0), (2, 1, 200.0)], [(7, 1, 1, 110.0), (7, 2, 1, 180.0), (7, 1, 2, 90.0)]) == {
+        7: (2, 0, 0.1)}
+    # The second week's sales arrive, and so does a second run.
+    assert deliver(2, [(1, 2, 100.0)], [(8, 1, 1, None)]) == {7: (3, 0, 0.1), 8: (1, 1, None)}
+    # A corrected week and a newer forecast take the place of what was counted.
+    assert deliver(3, [(1, 1, 110.0)], [(8, 1, 1, 99.0)]) == {7: (3, 0, 30 / 410), 8: (1, 0, 0.1)}
+    # Sales withdrawn from a week leave nothing of it behind.
+    assert deliver(4, [(1, 1, None)]) == {7: (2, 0, 0.1)}
