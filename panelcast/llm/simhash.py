@@ -83,18 +83,31 @@ def room_links(rooms: np.ndarray, values: np.ndarray, radius: int, small: int =
         yield from zip(*linked_stars(values[starts[k]:starts[k] + sizes[k]], radius))
 
 
+def room_masks(blocks: int, radius: int) -> list[int]:
+    """The bits that every choice of ``blocks - radius`` of the blocks covers."""
+    edge = [BITS * k // blocks for k in range(blocks + 1)]
+    return [sum((1 << edge[k + 1]) - (1 << edge[k]) for k in chosen)
+            for chosen in combinations(range(blocks), blocks - radius)]
+
+
+def blocks_for(n: int, radius: int, tile: int = TILE) -> int:
+    """The fewest blocks with which ``n`` evenly spread fingerprints fill no room beyond a tile.
+
+    More blocks make smaller rooms but more copies of each fingerprint.
+    """
+    return next(blocks for blocks in range(radius + 1, BITS + 1)
+                if n <= tile << min(m.bit_count() for m in room_masks(blocks, radius)))
+
+
 def near_links(prints: DataFrame, radius: int = 3, blocks: int | None = None, tile: int = TILE) -> DataFrame:
     """Edges that connect all fingerprints up to ``radius`` bits apart, directly or through others.
 
     ``prints`` has distinct ``fingerprint`` values.  Of each linked group in a
     room, every member is tied to one centre, so a group gives as many edges as
-    it has members, not as it has pairs.  More ``blocks`` (radius + 1 by
-    default) make more and smaller rooms, for very many fingerprints.
+    it has members, not as it has pairs.  The number of ``blocks`` follows that
+    of the fingerprints unless given; the groups are the same for each.
     """
-    blocks = blocks or radius + 1
-    edge = [BITS * k // blocks for k in range(blocks + 1)]
-    masks = [sum((1 << edge[k + 1]) - (1 << edge[k]) for k in chosen)
-             for chosen in combinations(range(blocks), blocks - radius)]
+    masks = room_masks(blocks or blocks_for(prints.count(), radius, tile), radius)
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
     value = F.col("fingerprint")
     rows = prints.select("fingerprint", F.bit_count(value).alias("ones"), F.explode(

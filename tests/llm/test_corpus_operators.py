@@ -187,7 +187,8 @@ def test_near_duplicates_go_by_id_and_text(spark):
     assert {tuple(r) for r in simhash.drop_near_duplicates(frame).collect()} == {rows[0], rows[2], rows[3]}
 
 
-def test_near_links_find_every_pair_in_crowded_rooms(spark):
+@pytest.mark.parametrize("blocks", [None, 5, 7])
+def test_near_links_find_every_pair_in_crowded_rooms(spark, blocks):
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 1 << 63, 30, dtype=np.uint64)
     flips = np.uint64(1) << rng.integers(0, 64, (600, 2)).astype(np.uint64)
@@ -197,12 +198,17 @@ def test_near_links_find_every_pair_in_crowded_rooms(spark):
     members, roots = simhash.linked_stars(values, 3)
     for found, root in zip(members, roots):
         group.update((int(v), int(np.uint64(root).view(np.int64))) for v in found.view(np.int64))
-    linked = {r.node: r.component for r in simhash.components(simhash.near_links(frame, 3, tile=8)).collect()}
+    linked = {r.node: r.component for r in simhash.components(simhash.near_links(frame, 3, blocks, tile=8)).collect()}
     pairs = {(a, linked.get(a, a)) for a in group}
     assert len({b for _, b in pairs}) == len(set(group.values()))
     assert all(len({linked.get(a, a) for a in group if group[a] == g}) == 1 for g in set(group.values()))
 
 
+def test_more_fingerprints_take_more_blocks():
+    assert [simhash.blocks_for(n, 3) for n in (0, 1 << 26, (1 << 26) + 1, 10 ** 10)] == [4, 4, 5, 5]
+    assert all(len(simhash.room_masks(b, 3)) == b * (b - 1) * (b - 2) // 6 for b in range(4, 9))
+
+
 def test_quality_scores_unseen_documents(data_root, spark, docs, empty):
     got = quality.scored_documents(spark, os.path.join(data_root, "sf0.01")).join(
         spark.read.parquet(os.path.join(data_root, "sf0.01", "labels.parquet")), "doc_id").where("held_out").toPandas()
