@@ -1,10 +1,12 @@
 """Pooled LASSO from distributed moments against a naive in-memory coordinate
 descent on the raw rows, and the optimality conditions of its solution."""
 
+import warnings
+
 import numpy as np
 import pytest
 
-from panelcast.functions.lasso_solver import objective
+from panelcast.functions.lasso_solver import Moments, objective, solve_path
 from panelcast.operators import lasso
 from panelcast.plans import lasso as jobs
 from panelcast.plans.ingest import feature_table
@@ -138,3 +140,13 @@ def test_selected_features_enter_where_first_non_zero(spark, data_root):
     for name in {r["feature"] for r in rows}:
         chosen = [r["lambda_index"] for r in rows if r["feature"] == name and r["coef"] != 0]
         assert {r["entry_index"] for r in rows if r["feature"] == name} == {min(chosen, default=None)}
+
+
+def test_solver_says_when_it_has_not_converged():
+    m = Moments(n=10.0, x_mean=np.zeros(2), y_mean=0.0, sxx=np.array([[10.0, 9.0], [9.0, 10.0]]),
+                sxy=np.array([8.0, 9.0]), syy=10.0)
+    with pytest.warns(RuntimeWarning, match="after 2 sweeps"):
+        solve_path(m, [0.01], max_sweeps=2)
+    with warnings.catch_warnings():
+        warnings.simplefilter("error")
+        solve_path(m, [0.01])
