@@ -89,6 +89,16 @@ def test_built_table_drops_warmup_and_passes_audit(spark):
     assert audit["passed"] and audit["n_checked"] > 0
 
 
+def test_very_large_sales_pass_the_leakage_audit(spark):
+    sales = [2903689.75, 3.07188252e8, 2996112.47, 3038982.54, 3108636.24]
+    rows = [(1, dt.date(2012, 6, 15) + dt.timedelta(weeks=k), v, "Non-Holiday", None, None, None, None)
+            for k, v in enumerate(sales)]
+    panel = spark.createDataFrame(rows, "store long, date date, weekly_sales double, holiday_flag string, "
+                                        "temperature double, fuel_price double, cpi double, unemployment double")
+    audit = feats.audit_leakage(feats.history_features(panel, with_lag3=True)).first()
+    assert audit.asDict() == {"n_checked": 1, "n_failed": 0, "passed": True}
+
+
 def test_repeated_key_is_refused(spark):
     sdf, _ = _panel(spark)
     try:
