@@ -8,7 +8,8 @@ small write however large the panel is, a write that fails leaves the table as
 it was, and a repeated delivery changes no result.
 
 A key whose newest rows conflict is stored with ``conflict`` set, so that it
-hides the value that an earlier delivery gave.
+hides the value that an earlier delivery gave.  Rows of one load may come in
+several deliveries: readers compare what these decided.
 """
 
 from __future__ import annotations
@@ -18,9 +19,6 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import panel as pnl
 
-_VALUES = pnl.PANEL_COLUMNS[2:]
-
-
 def append_weeks(won: DataFrame, table: str, by_date: bool = False) -> None:
     """Store the winners of :func:`panelcast.operators.panel.winners`.
 
@@ -47,10 +45,8 @@ def append_feed(raw: DataFrame, table: str) -> None:
 
 def read_weeks(spark: SparkSession, table: str) -> DataFrame:
     """The newest decision of every (store, date), conflicting ones included."""
-    newest = F.max(F.struct("loaded_at", "batch_id", "conflict", *_VALUES)).alias("w")
-    return (spark.read.parquet(f"{table}/weeks").groupBy("store", "date").agg(newest)
-            .select("store", "date", *[F.col(f"w.{c}").alias(c) for c in _VALUES],
-                    "w.batch_id", "w.loaded_at", "w.conflict"))
+    code = F.when(F.col("holiday_flag") == "Holiday", 1).when(F.col("holiday_flag") == "Non-Holiday", 0)
+    return pnl.winners(spark.read.parquet(f"{table}/weeks").withColumn("holiday_code", code))
 
 
 def read_panel(spark: SparkSession, table: str) -> DataFrame:

@@ -1,15 +1,12 @@
 """Structured Streaming jobs: keep the clean panel and forecast accuracy current.
 
-The winner of each (store, date) key is a streaming aggregation (the same
-``max(struct)`` buffers as the batch loader), so the state store holds one
-small buffer per key and late corrections, replays and rows that arrive more
-than a year after their week update their key whenever they come.  There is
-deliberately no watermark: a correction may arrive at any time, and the state
-is bounded by the number of panel keys, not by the feed.
-
-Each micro-batch appends the keys it changed to the stored tables, whose readers
-take the newest row of a key.  A micro-batch replayed after a failure therefore
-changes no result, and the checkpoint folder makes stops and restarts lose nothing.
+Each micro-batch decides the winners of its own rows and appends them to the
+stored tables, whose readers take the newest decision of a key.  The streams
+themselves keep no state, so a micro-batch costs what it holds however large the
+panel has become, and corrections, replays and rows that arrive more than a year
+after their week update their key whenever they come.  A micro-batch replayed
+after a failure changes no result, and the checkpoint folder makes stops and
+restarts lose nothing.
 """
 
 from __future__ import annotations
@@ -26,14 +23,9 @@ from panelcast.session import stored
 from panelcast.sources import panel_table
 from panelcast.sources.tables import MODEL_FORECASTS_SCHEMA, STORE_WEEKS_SCHEMA
 
-def panel_updates(raw_stream: DataFrame) -> DataFrame:
-    """Streaming winners of every key seen so far, with the conflict flag."""
-    typed = pnl.typed_rows(raw_stream).filter(F.col("date").isNotNull())
-    return pnl.winners(typed)
 
-
-def _start(updates: DataFrame, mode: str, checkpoint: str, apply, available_now: bool):
-    w = (updates.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+def _start(rows: DataFrame, checkpoint: str, apply, available_now: bool):
+    w = (rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
          .foreachBatch(lambda batch, batch_id: apply(batch)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
@@ -43,20 +35,14 @@ def start_panel_stream(spark: SparkSession, source_dir: str, table: str, checkpo
                        available_now: bool = True, max_files_per_trigger: int | None = None) -> list:
     """Read feed files from ``source_dir`` as a stream and keep the stored panel current.
 
-    Returns the two started queries, one for the panel's weeks and one for the
-    rows without a valid date; with ``available_now`` they stop by themselves
+    Returns the started queries; with ``available_now`` they stop by themselves
     once the files present at start are processed.
     """
     reader = spark.readStream.schema(STORE_WEEKS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(source_dir)
-    return [
-        _start(panel_updates(raw), "update", f"{checkpoint}/weeks",
-               lambda batch: panel_table.append_weeks(batch, table), available_now),
-        _start(pnl.rejected_rows(pnl.typed_rows(raw)), "append", f"{checkpoint}/rejected",
-               lambda batch: panel_table.append_rejected(batch, table), available_now),
-    ]
+    return [_start(reader.parquet(source_dir), f"{checkpoint}/feed",
+                   lambda batch: panel_table.append_feed(batch, table), available_now)]
 
 
 def update_accuracy(spark: SparkSession, panel: str, forecasts: str, result: str, dates: list) -> None:
@@ -86,7 +72,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _append(batch: DataFrame, date_col: str, write) -> list:
     """Append a micro-batch with ``write`` and return its distinct dates, at most those of the calendar."""
-    batch.persist()  # evaluating it twice would update the stream's state twice
+    batch.persist()  # both the write and the dates read it
     try:
         write(batch)
         return [r[0] for r in batch.select(date_col).distinct().collect() if r[0]]
@@ -104,8 +90,9 @@ def start_accuracy_streams(spark: SparkSession, feed_dir: str, forecast_dir: str
     lock = threading.Lock()
 
     def apply_panel(batch: DataFrame) -> None:
+        won = pnl.winners(pnl.typed_rows(batch).filter(F.col("date").isNotNull()))
         with lock:
-            dates = _append(batch, "date", lambda rows: panel_table.append_weeks(rows, panel, by_date=True))
+            dates = _append(won, "date", lambda rows: panel_table.append_weeks(rows, panel, by_date=True))
             update_accuracy(spark, panel, forecasts, result, dates)
 
     def apply_forecasts(batch: DataFrame) -> None:
@@ -117,8 +104,8 @@ def start_accuracy_streams(spark: SparkSession, feed_dir: str, forecast_dir: str
     feed = spark.readStream.schema(STORE_WEEKS_SCHEMA).parquet(feed_dir)
     delivered = spark.readStream.schema(MODEL_FORECASTS_SCHEMA).parquet(forecast_dir)
     return [
-        _start(panel_updates(feed), "update", f"{work_dir}/_checkpoints/feed", apply_panel, available_now),
-        _start(delivered, "append", f"{work_dir}/_checkpoints/forecasts", apply_forecasts, available_now),
+        _start(feed, f"{work_dir}/_checkpoints/feed-rows", apply_panel, available_now),
+        _start(delivered, f"{work_dir}/_checkpoints/forecasts", apply_forecasts, available_now),
     ]
 
 

@@ -31,6 +31,20 @@ def test_restarted_stream_equals_batch_load(spark, data_root, tmp_path):
     assert_same_rows(panel_table.read_rejected(spark, table), rejected.columns, rejected.collect())
 
 
+def test_stream_without_state_finds_a_conflict_across_micro_batches(spark, tmp_path):
+    """Made-up rows of one load that disagree come in two files."""
+    src, table, ckpt = (str(tmp_path / n) for n in ("src", "panel", "ckpt"))
+    loaded = dt.datetime(2010, 3, 1)
+    for part, rows in (("part1", [(1, 10.0), (2, 20.0)]), ("part2", [(1, 11.0), (2, 20.0)])):
+        spark.createDataFrame([(store, "05-02-2010", amount, 0, None, None, None, None, 1, loaded, "made-up")
+                               for store, amount in rows], STORE_WEEKS_SCHEMA).coalesce(1).write.parquet(f"{src}/{part}")
+    for query in feed.start_panel_stream(spark, f"{src}/*", table, ckpt, max_files_per_trigger=1):
+        assert query.awaitTermination(300)
+    assert [(r.store, r.weekly_sales) for r in panel_table.read_panel(spark, table).collect()] == [(2, 20.0)]
+    assert [r.store for r in panel_table.read_conflicts(spark, table).collect()] == [1]
+    assert not list((tmp_path / "ckpt").rglob("state"))
+
+
 def test_accuracy_follows_late_and_corrected_weeks(spark, tmp_path):
     """Each delivery touches some weeks; the others keep their errors."""
     feed_dir, forecast_dir, work = (str(tmp_path / n) for n in ("feed", "forecasts", "work"))
