@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 
 from panelcast.operators import explore as ex
+from panelcast.plans import explore as plans
 from panelcast.plans import ingest
+from panelcast.sources.tables import STORE_WEEKS_SCHEMA
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -102,3 +104,20 @@ def test_approximate_quantiles_are_close(spark):
     for r in ex.approx_sales_quantiles(panel).collect():
         assert r["n"] == 2000 and [r[f"p{p:02d}"] for p in (5, 25, 50, 75, 95)] == pytest.approx(
             [200, 1000, 2000, 3000, 3800], abs=4)
+
+
+def test_exploration_reads_a_stored_panel(spark, tmp_path, monkeypatch):
+    """Files of a columnar table, so that a summary scans only its own columns."""
+    loaded = dt.datetime(2010, 3, 1)
+    spark.createDataFrame([(1, "05-02-2010", 10.0, 0, None, None, None, None, 1, loaded, "made-up")],
+                          STORE_WEEKS_SCHEMA).write.parquet(str(tmp_path / "store_weeks.parquet"))
+    files = []
+
+    def summary(panel):
+        files.extend(panel.inputFiles())
+        return panel.select("store")
+
+    monkeypatch.setattr(plans, "EXPLORATION_TABLES", {"stores": summary})
+    rows = plans.explore_panel(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert [(r.table_name, r.n_rows) for r in rows] == [("stores", 1)]
+    assert files and all(f.endswith(".parquet") for f in files)
