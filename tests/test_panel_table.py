@@ -85,3 +85,14 @@ def test_unfinished_publication_stays_hidden(spark, tmp_path):
     assert publish.current_table(spark, root, "t").count() == 3
     publish.publish_tables(spark, root, {"t": spark.range(4).filter(F.col("id") > 1)})
     assert publish.current_table(spark, root, "t").count() == 2
+
+
+def test_repeated_keys_are_counted_without_copies_of_the_feed(spark, capsys):
+    loaded = dt.datetime(2010, 3, 1)
+    rows = [(s, "05-02-2010", v, 0, None, None, None, None, b, loaded, "made-up")
+            for s, v, b in [(1, 5.0, 1), (1, 5.0, 1), (1, float("nan"), 2), (1, None, None), (2, 5.0, 1),
+                            (3, 0.0, None), (3, -0.0, None), (None, 1.0, 7), (None, 2.0, 7)]]
+    repeated = pnl.duplicate_keys(spark.createDataFrame(rows, STORE_WEEKS_SCHEMA))
+    assert {tuple(r)[:1] + tuple(r)[2:] for r in repeated.collect()} == {(1, 4, 2, 2), (3, 2, 0, 1), (None, 2, 1, 2)}
+    repeated.explain()
+    assert "Expand" not in capsys.readouterr().out
