@@ -7,7 +7,9 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from panelcast.functions import ranking
 from panelcast.operators import explore as ex
 from panelcast.plans import explore as plans
 from panelcast.plans import ingest
@@ -121,3 +123,13 @@ def test_exploration_reads_a_stored_panel(spark, tmp_path, monkeypatch):
     rows = plans.explore_panel(spark, str(tmp_path), str(tmp_path / "out")).collect()
     assert [(r.table_name, r.n_rows) for r in rows] == [("stores", 1)]
     assert files and all(f.endswith(".parquet") for f in files)
+
+
+def test_a_frequent_value_is_sorted_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "SORTED_ROWS", 250)
+    rows = spark.range(1000).selectExpr("if(id < 10, id, 50D) value", "id")
+    placed = ranking.with_global_position(rows, ["value"])
+    assert placed.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 600
+    got = placed.orderBy("position").collect()
+    assert [r.position for r in got] == list(range(1, 1001)) and [r.value for r in got[:11]] == [*range(10), 50.0]
+    assert ranking.exact_quantiles(rows, [], "value", {"low": 0.005, "mid": 0.5}).first()[1:] == pytest.approx((4.995, 50.0))
